@@ -36,7 +36,10 @@ def chunked(df: DataFrame, keys: Sequence[str], version: str = "version", chunk_
     """Tag rows with their version chunk and hash-partition on keys + chunk."""
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive")
-    tagged = df.withColumn(CHUNK, F.floor(F.col(version) / F.lit(chunk_size)).cast("long"))
+    # Non-decreasing in version and never null (a null version sorts first,
+    # as in the windows), so joins on the chunk need no null filters.
+    chunk = F.coalesce(F.expr(f"`{version}` div {int(chunk_size)}"), F.lit(-1).cast("long"))
+    tagged = df.withColumn(CHUNK, chunk)
     return tagged.repartition(*keys, CHUNK)
 
 
@@ -69,8 +72,6 @@ def neighbours(
     if lead:
         aggs.append(F.min_by(_payload(lead), ordkey).alias("_first"))
     summary = df.groupBy(*part).agg(*aggs)
-    if gate is not None:
-        summary = summary.join(gate.select(*keys), keys, "left_semi")
     over_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
     cols = [F.col(c) for c in part]
     if lag:
@@ -78,6 +79,11 @@ def neighbours(
     if lead:
         cols.append(F.lead("_first").over(over_chunks).alias("_next_chunk"))
     summary = summary.select(*cols)
+    if gate is not None:
+        # An inner join with the distinct keys, placed after the chunk window,
+        # stays above the shared shuffle; a semi join would be pushed below
+        # the aggregate and cost a second shuffle of the rows.
+        summary = summary.join(gate.select(*keys).distinct(), keys, "inner")
 
     w = Window.partitionBy(*part).orderBy(*order)
     out = df
