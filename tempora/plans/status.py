@@ -331,3 +331,18 @@ __all__ = [
     "status_daily_from",
     "daily_status_runs",
 ]
+
+
+def status_daily(
+    history: DataFrame,
+    exam: DataFrame,
+    as_of: dt.date | str | None,
+    occupation: DataFrame | None = None,
+    calendar: StudyCalendar = DEFAULT_CALENDAR,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+) -> DataFrame:
+    """Daily status rows; with ``occupation``, also the inferred resident
+    year of licensed eu users (``occupation_detection``)."""
+    pieces = semester_pieces(history, exam, as_of, calendar, chunk_size)
+    labels = resident_labels(occupation) if occupation is not None else None
+    return status_daily_from(pieces, labels)

@@ -1,58 +1,37 @@
-"""Order-insensitive comparison of a Spark result with rows from SQL."""
+"""Order-insensitive comparison of a Spark result with a SQL statement.
+
+The Spark result is written to Parquet and compared inside DuckDB with
+``EXCEPT ALL`` in both directions, so repeated rows count.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-from collections import Counter
+import tempfile
+from pathlib import Path
 
-import pandas as pd
+import duckdb
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-
-def _canon(value, dtype):
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if value is pd.NaT or value is pd.NA:
-        return None
-    if isinstance(dtype, T.DateType):
-        if isinstance(value, (pd.Timestamp, dt.datetime)):
-            return value.date().isoformat() if not getattr(value, "tzinfo", None) else value.tz_convert("UTC").date().isoformat()
-        return value.isoformat()
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        ts = pd.Timestamp(value)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat()
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return int(value)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return round(float(value), 9)
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    if isinstance(dtype, T.ArrayType):
-        return tuple(_canon(v, dtype.elementType) for v in list(value))
-    return str(value)
-
-
-def canonical_rows(pdf: pd.DataFrame, schema: T.StructType) -> Counter:
-    cols = [f.name for f in schema.fields]
-    types = [f.dataType for f in schema.fields]
-    rows = Counter()
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        rows[tuple(_canon(v, t) for v, t in zip(rec, types))] += 1
-    return rows
-
-
-def spark_rows(df: DataFrame) -> Counter:
-    return canonical_rows(df.toPandas(), df.schema)
-
-
-def diff(spark_df: DataFrame, other: pd.DataFrame) -> tuple[Counter, Counter]:
-    """Rows only in Spark's result and rows only in ``other``."""
-    a = spark_rows(spark_df)
-    b = canonical_rows(other, spark_df.schema)
-    return a - b, b - a
+
+TABLES = ("profile_history", "user_accounts", "speciality", "occupation", "study_objective", "exam")
+
+
+def connect(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
+    return con
+
+
+def compare(df: DataFrame, sql: str, con: duckdb.DuckDBPyConnection, scratch: str | None = None) -> dict[str, int]:
+    """Counts of rows only in the Spark result, only in the SQL result, and
+    in the SQL result overall."""
+    out = Path(tempfile.mkdtemp(prefix="cmp-", dir=scratch)) / "result.parquet"
+    df.write.parquet(str(out))
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW spark_result AS SELECT {cols} FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP TABLE sql_result AS SELECT {cols} FROM ({sql})")
+    only_spark = con.execute("SELECT COUNT(*) FROM (SELECT * FROM spark_result EXCEPT ALL SELECT * FROM sql_result)").fetchall()[0][0]
+    only_sql = con.execute("SELECT COUNT(*) FROM (SELECT * FROM sql_result EXCEPT ALL SELECT * FROM spark_result)").fetchall()[0][0]
+    total = con.execute("SELECT COUNT(*) FROM sql_result").fetchall()[0][0]
+    return {"only_spark": only_spark, "only_sql": only_sql, "sql_rows": total}
