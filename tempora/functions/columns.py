@@ -22,7 +22,7 @@ def col(c: str | Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros = F.unix_micros(col(ts))
-    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))).cast("long") / F.lit(MICROS_PER_DAY)
+    days = F.floor(micros / F.lit(MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))
 
 
@@ -92,3 +92,17 @@ def day_array(start: str | Column, end: str | Column) -> Column:
     return F.when(s.isNull() | e.isNull(), F.lit(None)).when(s <= e, F.sequence(s, e)).otherwise(
         F.array().cast("array<date>")
     )
+
+
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """Generator column: every day from ``start`` to ``end``, both included.
+
+    Counts whole days as integers and adds them to ``start``, which avoids
+    the per-element time-zone arithmetic of a date ``sequence``.
+    """
+    s, e = col(start), col(end)
+    return F.explode(F.sequence(F.lit(0), F.datediff(e, s))).alias("_offset")
+
+
+def day_at(start: str | Column, offset: str = "_offset") -> Column:
+    return F.date_add(col(start), F.col(offset))

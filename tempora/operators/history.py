@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempora.functions.columns import as_date, utc_date
+from tempora.functions.columns import as_date, day_at, days_between, utc_date
 from tempora.operators.sequence import CHUNK, neighbours
 
 COPIES = "_copies"
@@ -107,4 +107,5 @@ def expand_days(df: DataFrame, start: str = "start_date", end: str = "end_date",
     """One row per day of each closed interval; reversed or null intervals
     give no rows."""
     s, e = F.col(start), F.col(end)
-    return df.where(s <= e).withColumn(out, F.explode(F.sequence(s, e)))
+    spread = df.where(s <= e).select("*", days_between(s, e))
+    return spread.withColumn(out, day_at(s)).drop("_offset")

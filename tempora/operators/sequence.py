@@ -32,15 +32,29 @@ CHUNK = "_chunk"
 DEFAULT_CHUNK_SIZE = 4096
 
 
-def chunked(df: DataFrame, keys: Sequence[str], version: str = "version", chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Tag rows with their version chunk and hash-partition on keys + chunk."""
+def chunked(
+    df: DataFrame,
+    keys: Sequence[str],
+    version: str = "version",
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Tag rows with their version chunk and hash-partition on keys + chunk.
+
+    The partition count is fixed (default: the session's
+    ``spark.sql.shuffle.partitions``) rather than left to adaptive
+    coalescing: the rows are small here but later fan out into one row per
+    day, and the partitioning carries through to that generator.
+    """
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive")
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Non-decreasing in version and never null (a null version sorts first,
     # as in the windows), so joins on the chunk need no null filters.
     chunk = F.coalesce(F.expr(f"`{version}` div {int(chunk_size)}"), F.lit(-1).cast("long"))
     tagged = df.withColumn(CHUNK, chunk)
-    return tagged.repartition(*keys, CHUNK)
+    return tagged.repartition(partitions, *keys, CHUNK)
 
 
 def _payload(cols: Sequence[str]) -> Column:
@@ -91,7 +105,9 @@ def neighbours(
         out = out.withColumn("_prev_in", F.lag(_payload(lag)).over(w))
     if lead:
         out = out.withColumn("_next_in", F.lead(_payload(lead)).over(w))
-    out = out.join(summary, part, "inner")
+    # Hash the small summary into the rows' partitions: the rows never move,
+    # and the join cannot turn them into the broadcast side.
+    out = out.join(summary.hint("shuffle_hash"), part, "inner")
     drop = []
     if lag:
         out = out.withColumn("_prev", F.coalesce("_prev_in", "_prev_chunk"))
@@ -115,5 +131,5 @@ def prior_max(df: DataFrame, keys: Sequence[str], version: str, value: str) -> D
     summary = df.groupBy(*part).agg(F.max(value).alias("_chunk_max"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*part, F.max("_chunk_max").over(before).alias("_before"))
-    out = df.withColumn("_within", F.max(value).over(within)).join(summary, part, "inner")
+    out = df.withColumn("_within", F.max(value).over(within)).join(summary.hint("shuffle_hash"), part, "inner")
     return out.withColumn("_prior_max", F.greatest("_within", "_before")).drop("_within", "_before")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tempora.functions.columns import day_at, days_between
+
 
 def merge_runs(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Maximal runs of consecutive days covered by the intervals of each key.
@@ -70,6 +72,5 @@ def daily_distinct_counts(runs: DataFrame, group: Sequence[str], start: str = "s
     distinct entities per day. Returns ``group + date, users``.
     """
     seg = coverage_segments(runs, group, start, end)
-    return seg.select(
-        *group, F.explode(F.sequence("seg_start", "seg_end")).alias("date"), F.col("cover").alias("users")
-    )
+    days = seg.select(*group, "seg_start", F.col("cover").alias("users"), days_between("seg_start", "seg_end"))
+    return days.select(*group, day_at("seg_start").alias("date"), "users")

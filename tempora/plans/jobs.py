@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempora.functions.columns import day_at, days_between
 from tempora.operators.spells import daily_distinct_counts, merge_runs
 from tempora.plans import audit, career, profile, status
 from tempora.sources.tables import HistoryTables
@@ -21,8 +22,6 @@ from tempora.sources.tables import HistoryTables
 REPORTING_DAY = dt.date(2026, 12, 31)
 # Default day of the point-in-time profile view.
 SNAPSHOT_DAY = dt.date(2020, 6, 30)
-# Relative error of the approximate monthly distinct counts.
-APPROX_RSD = 0.005
 
 
 def _tables(spark: SparkSession, root: str) -> HistoryTables:
@@ -86,7 +85,8 @@ def doubled_days(spark: SparkSession, root: str, as_of: dt.date | str | None = R
 
     seg = coverage_segments(labelled_intervals(spark, root, as_of), ["user_guid"], "start_date", "end_date")
     seg = seg.where(F.col("cover") >= 2)
-    return seg.select("user_guid", F.explode(F.sequence("seg_start", "seg_end")).alias("date"), F.col("cover").alias("rows"))
+    days = seg.select("user_guid", "seg_start", F.col("cover").alias("rows"), days_between("seg_start", "seg_end"))
+    return days.select("user_guid", day_at("seg_start").alias("date"), "rows")
 
 
 def career_origins(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +219,8 @@ def status_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str |
 def _status_runs(spark: SparkSession, root: str, as_of) -> DataFrame:
     t = _tables(spark, root)
     pieces = status.semester_pieces(t.profile_history, t.exam, as_of)
-    eu = status.classify_eu(pieces, None)
-    us = status.us_year_pieces(pieces)
-    return status.daily_status_runs(eu, us)
+    classified = status.classify_pieces(pieces, None).where(F.col("region").isin("eu", "us"))
+    return merge_runs(classified, ["user_guid", "region", "status"], "piece_start", "piece_end")
 
 
 def eu_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
@@ -247,12 +246,16 @@ def eu_status_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str
 
 
 def monthly_status_users_approx(
-    spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY, rsd: float = APPROX_RSD
+    spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY, rsd: float | None = None
 ) -> DataFrame:
-    """Approximate distinct users per month, region and status.
-
-    Each run of days contributes its months; the distinct count per group is
-    a mergeable sketch, so only sketches cross the shuffle."""
+    """Distinct users per month, region and status, as a double.
+
+    Each run of days contributes its months (at most one row per user and
+    month, far fewer than user days). By default the count is exact: a
+    two-step aggregation, the first step combined map-side. With ``rsd`` a
+    mergeable HyperLogLog sketch of that relative error is used instead, so
+    that only sketches cross the shuffle.
+    """
     runs = _status_runs(spark, root, as_of)
     months = runs.select(
         "user_guid",
@@ -262,6 +265,9 @@ def monthly_status_users_approx(
             F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))
         ).alias("month"),
     )
-    return months.groupBy("month", "region", "status").agg(
-        F.approx_count_distinct("user_guid", rsd).cast("double").alias("users")
-    )
+    if rsd is not None:
+        return months.groupBy("month", "region", "status").agg(
+            F.approx_count_distinct("user_guid", rsd).cast("double").alias("users")
+        )
+    per_user = months.select("month", "region", "status", "user_guid").distinct()
+    return per_user.groupBy("month", "region", "status").agg(F.count(F.lit(1)).cast("double").alias("users"))

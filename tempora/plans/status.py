@@ -38,6 +38,7 @@ from tempora.operators.rules import (
 )
 from tempora.operators.sequence import CHUNK, DEFAULT_CHUNK_SIZE, chunked, neighbours
 from tempora.operators.spells import merge_runs
+from tempora.plans.lineage import reuse
 
 KEYS = ("region", "user_id")
 
@@ -228,37 +229,59 @@ def eu_status_pieces_from(pieces: DataFrame, occupation: DataFrame) -> DataFrame
     return classify_eu(pieces, resident_labels(occupation)).select(*EU_PIECE_COLUMNS)
 
 
-def us_year_pieces(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
-    """us pieces cut where the counted study year turns; each cut piece has
-    one status. Adds ``cohort``, ``status`` and ``user_guid``."""
-    us = pieces.where(F.col("region") == "us").withColumn("cohort", cohort_of("profession_country_id", rules))
-    turn_month = None
-    shift = None
+def _cohort_params(rules) -> tuple[F.Column, F.Column]:
+    turn_month = shift = None
     for i, rule in enumerate(rules):
         c = F.col("cohort") == i
         turn_month = F.when(c, rule.year_start_month) if turn_month is None else turn_month.when(c, rule.year_start_month)
         shift = F.when(c, rule.shift_months) if shift is None else shift.when(c, rule.shift_months)
-    us = us.withColumns({"_turn": turn_month, "_shift": shift})
-    counted_start = F.year(F.add_months("piece_start", F.col("_shift")))
-    counted_end = F.year(F.add_months("piece_end", F.col("_shift")))
+    return turn_month, shift
+
+
+def classify_pieces(pieces: DataFrame, labels: dict[str, str | None] | None, rules=US_COHORTS) -> DataFrame:
+    """One status per piece for every region, in one pass.
+
+    eu pieces keep their span; us pieces with a country group are cut where
+    the counted study year turns, so each cut piece has one status; other
+    pieces are ``Unknown``. With ``labels``, licensed eu pieces also get the
+    inferred occupation label.
+    """
+    region = F.col("region")
+    out = pieces.withColumn("cohort", F.when(region == "us", cohort_of("profession_country_id", rules)))
+    turn_month, shift = _cohort_params(rules)
+    out = out.withColumns({"_turn": turn_month, "_shift": shift})
     years = F.when(F.col("cohort").isNull(), F.array(F.lit(None).cast("int"))).otherwise(
-        F.sequence(counted_start, counted_end)
+        F.sequence(F.year(F.add_months("piece_start", F.col("_shift"))), F.year(F.add_months("piece_end", F.col("_shift"))))
     )
-    us = us.withColumn("_y", F.explode(years))
-    # Counted year y covers [1st of the turn month in y - 1, the day before
-    # that day in y].
-    y_start = F.make_date(F.col("_y") - 1, F.col("_turn"), F.lit(1))
-    y_end = F.date_sub(F.make_date(F.col("_y"), F.col("_turn"), F.lit(1)), 1)
-    cut = us.withColumns(
+    out = out.withColumn("_y", F.explode(years))
+    # Counted year y runs from the 1st of the turn month in y - 1 to the day
+    # before that day in y.
+    y = F.col("_y")
+    y_start = F.make_date(y - 1, F.col("_turn"), F.lit(1))
+    y_end = F.date_sub(F.make_date(y, F.col("_turn"), F.lit(1)), 1)
+    out = out.withColumns(
         {
-            "piece_start": F.when(F.col("_y").isNull(), F.col("piece_start")).otherwise(F.greatest("piece_start", y_start)),
-            "piece_end": F.when(F.col("_y").isNull(), F.col("piece_end")).otherwise(F.least("piece_end", y_end)),
+            "piece_start": F.when(y.isNull(), F.col("piece_start")).otherwise(F.greatest("piece_start", y_start)),
+            "piece_end": F.when(y.isNull(), F.col("piece_end")).otherwise(F.least("piece_end", y_end)),
         }
     ).where(F.col("piece_start") <= F.col("piece_end"))
-    status = us_status_on("piece_start", "cohort", "graduation_year", "profession", rules)
-    return cut.withColumns({"status": status, "user_guid": surrogate_key("region", "user_id")}).drop(
-        "_turn", "_shift", "_y"
+    state = (
+        F.when(region == "eu", eu_status("user_semester", "profession"))
+        .when(region == "us", us_status_on("piece_start", "cohort", "graduation_year", "profession", rules))
+        .otherwise(F.lit(UNKNOWN))
     )
+    out = out.withColumns({"status": state, "user_guid": surrogate_key("region", "user_id")})
+    if labels is not None:
+        detected = F.when(
+            (region == "eu") & (F.col("status") == EU_LICENSED), label_of(labels, eu_resident_name("user_semester"))
+        )
+        out = out.withColumn("occupation_detection", detected)
+    return out.drop("_turn", "_shift", "_y")
+
+
+def us_year_pieces(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
+    """us pieces cut where the counted study year turns, one status each."""
+    return classify_pieces(pieces.where(F.col("region") == "us"), None, rules)
 
 
 def us_status_daily_from(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
@@ -280,25 +303,21 @@ def graduation_de_from(eu_pieces: DataFrame) -> DataFrame:
 
 
 def status_pieces_all(pieces: DataFrame, labels: dict[str, str | None] | None) -> DataFrame:
-    """Every piece of every region with one status each: eu by semester, us
-    cut at year turns, other regions ``Unknown``."""
+    """Every piece of every region with one status each."""
     cols = ["user_guid", "region", "user_id", "version", "piece_start", "piece_end", "status", "user_semester"]
     if labels is not None:
         cols.append("occupation_detection")
-    eu = classify_eu(pieces, labels).select(*cols)
-    us = us_year_pieces(pieces)
-    other = pieces.where(~F.col("region").isin("eu", "us") | F.col("region").isNull()).withColumns(
-        {"user_guid": surrogate_key("region", "user_id"), "status": F.lit(UNKNOWN)}
-    )
-    if labels is not None:
-        us = us.withColumn("occupation_detection", F.lit(None).cast("string"))
-        other = other.withColumn("occupation_detection", F.lit(None).cast("string"))
-    return eu.unionByName(us.select(*cols)).unionByName(other.select(*cols))
+    return classify_pieces(pieces, labels).select(*cols)
 
 
 def status_daily_from(pieces: DataFrame, labels: dict[str, str | None] | None) -> DataFrame:
-    """Daily rows with status, relative semester and graduation_de."""
-    allp = status_pieces_all(pieces, labels)
+    """Daily rows with status, relative semester and graduation_de.
+
+    The classified pieces feed both the days and the per-user graduation
+    year; they are checkpointed when the session has a checkpoint folder, so
+    the change-log work behind them runs once.
+    """
+    allp = reuse(status_pieces_all(pieces, labels))
     grad = graduation_de_from(allp.where(F.col("region") == "eu"))
     joined = allp.join(grad, "user_guid", "left")
     days = expand_days(joined, "piece_start", "piece_end")
@@ -309,30 +328,6 @@ def status_daily_from(pieces: DataFrame, labels: dict[str, str | None] | None) -
     return days.select(*cols)
 
 
-def daily_status_runs(eu_pieces: DataFrame, us_pieces: DataFrame) -> DataFrame:
-    """Runs of consecutive days per user, region and status, eu and us."""
-    both = eu_pieces.select("user_guid", "region", "status", "piece_start", "piece_end").unionByName(
-        us_pieces.select("user_guid", "region", "status", "piece_start", "piece_end")
-    )
-    return merge_runs(both, ["user_guid", "region", "status"], "piece_start", "piece_end")
-
-
-__all__ = [
-    "CHUNK",
-    "status_changes",
-    "status_intervals",
-    "exam_dates",
-    "projected_exam_dates",
-    "semester_pieces",
-    "eu_status_pieces_from",
-    "us_year_pieces",
-    "us_status_daily_from",
-    "graduation_de_from",
-    "status_daily_from",
-    "daily_status_runs",
-]
-
-
 def status_daily(
     history: DataFrame,
     exam: DataFrame,
