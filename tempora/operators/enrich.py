@@ -74,12 +74,21 @@ def profile_labels(df: DataFrame, speciality: DataFrame, occupation: DataFrame,
     )
 
 
-def unique_labels(dim: DataFrame, names: Sequence[str], name_col: str = "name", label_col: str = "label") -> dict[str, str | None]:
-    """Label of each of ``names``, looked up by name in any region.
+def unique_labels(
+    dim: DataFrame,
+    names: Sequence[str],
+    name_col: str = "name",
+    label_col: str = "label",
+    region: str | None = None,
+) -> dict[str, str | None]:
+    """Label of each of ``names``, looked up by name in any region, or only
+    in ``region`` when given.
 
     A name without a row maps to None; a name held by two or more rows raises
     ``AmbiguousLabel``. At most ``len(names)`` rows reach the driver.
     """
+    if region is not None:
+        dim = dim.where(F.col("region") == region)
     found = (
         dim.where(F.col(name_col).isin(list(names)))
         .groupBy(name_col)

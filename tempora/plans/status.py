@@ -205,11 +205,12 @@ def semester_pieces(
     return semester_pieces_from(projected_exam_dates(iv, exam, calendar), calendar).select(*PIECE_COLUMNS)
 
 
-def resident_labels(occupation: DataFrame) -> dict[str, str | None]:
-    """Labels of the occupations inferred for licensed eu users; raises when
-    a name occurs in more than one row."""
+def resident_labels(occupation: DataFrame, region: str | None = None) -> dict[str, str | None]:
+    """Labels of the occupations inferred for licensed eu users, by name in
+    any region (or only in ``region``); raises when a name occurs in more
+    than one row."""
     names = [n for _, n in EU_RESIDENT_BANDS] + [EU_RESIDENT_AFTER]
-    return unique_labels(occupation, names)
+    return unique_labels(occupation, names, region=region)
 
 
 def classify_eu(pieces: DataFrame, labels: dict[str, str | None] | None) -> DataFrame:
