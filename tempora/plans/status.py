@@ -36,8 +36,7 @@ from tempora.operators.rules import (
     eu_status,
     us_status_on,
 )
-from tempora.operators.sequence import CHUNK, DEFAULT_CHUNK_SIZE, chunked, neighbours
-from tempora.operators.spells import merge_runs
+from tempora.operators.sequence import DEFAULT_CHUNK_SIZE, chunked, neighbours
 from tempora.plans.lineage import reuse
 
 KEYS = ("region", "user_id")
@@ -213,21 +212,9 @@ def resident_labels(occupation: DataFrame, region: str | None = None) -> dict[st
     return unique_labels(occupation, names, region=region)
 
 
-def classify_eu(pieces: DataFrame, labels: dict[str, str | None] | None) -> DataFrame:
-    """Status (and, with ``labels``, the inferred occupation label) of eu
-    pieces."""
-    status = eu_status("user_semester", "profession")
-    out = pieces.where(F.col("region") == "eu").withColumns(
-        {"user_guid": surrogate_key("region", "user_id"), "status": status}
-    )
-    if labels is not None:
-        detected = F.when(F.col("status") == EU_LICENSED, label_of(labels, eu_resident_name("user_semester")))
-        out = out.withColumn("occupation_detection", detected)
-    return out
-
-
 def eu_status_pieces_from(pieces: DataFrame, occupation: DataFrame) -> DataFrame:
-    return classify_eu(pieces, resident_labels(occupation)).select(*EU_PIECE_COLUMNS)
+    eu = pieces.where(F.col("region") == "eu")
+    return classify_pieces(eu, resident_labels(occupation)).select(*EU_PIECE_COLUMNS)
 
 
 def _cohort_params(rules) -> tuple[F.Column, F.Column]:
@@ -280,11 +267,6 @@ def classify_pieces(pieces: DataFrame, labels: dict[str, str | None] | None, rul
     return out.drop("_turn", "_shift", "_y")
 
 
-def us_year_pieces(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
-    """us pieces cut where the counted study year turns, one status each."""
-    return classify_pieces(pieces.where(F.col("region") == "us"), None, rules)
-
-
 def us_status_daily_from(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
     us = pieces.where(F.col("region") == "us").withColumn("cohort", cohort_of("profession_country_id", rules))
     days = expand_days(us, "piece_start", "piece_end")
