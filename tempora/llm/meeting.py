@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 def meeting_units(members: DataFrame, keys: Sequence[str], node: str, block: int) -> DataFrame:
     """``members`` with ``unit`` (long): rows whose ``keys`` are equal share a
     unit at least once. Members alone with their keys are left out. A unit has
-    about twice ``block`` rows at most."""
+    about twice ``block`` rows at most. ``first``: two rows of one block meet
+    in several units; this is true in one of them."""
     sizes = members.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block).cast("int")
     own = F.pmod(F.xxhash64(node, F.lit("block")), F.col("_blocks")).cast("int")
@@ -26,7 +27,8 @@ def meeting_units(members: DataFrame, keys: Sequence[str], node: str, block: int
     others = F.filter(F.sequence(F.lit(0), F.greatest(F.col("_blocks") - 1, F.lit(0))), lambda other: (other != F.col("_own")) | (F.col("_blocks") == 1))
     met = joined.withColumn("_other", F.explode(others))
     unit = F.xxhash64(*keys, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return met.withColumn("unit", unit).drop("_n", "_blocks", "_own", "_other")
+    first = F.when(F.col("_own") == 0, F.col("_other") <= 1).otherwise(F.col("_other") == 0)
+    return met.withColumn("unit", unit).withColumn("block", F.col("_own")).withColumn("first", first).drop("_n", "_blocks", "_own", "_other")
 
 
 def each_unit(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tempora.llm import compression_quality, line_labels
 from tempora.llm.chat_snapshots import format_chats
+from tempora.llm.embedding_graph import similar_vectors
 from tempora.llm.pii_surrogates import replace_pii
+from tempora.llm.repeated_passages import remove_repeated
 from tempora.llm.secret_scan import scan_secrets
 from tempora.llm.sequence_packing import pack_sequences
 from tempora.llm.sketch_dedup import near_duplicates
@@ -84,3 +86,14 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without repeated passages of 35 words."""
+    kept = remove_repeated(table(spark, folder, "documents"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, whatever their labels."""
+    return similar_vectors(table(spark, folder, "embeddings"))
