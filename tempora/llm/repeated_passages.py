@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.llm.shared_files import settled
 from tempora.llm.words import Block, blocks, mix, window_hashes
 
 ROUNDS = 2
@@ -33,7 +34,7 @@ ROUNDS = 2
 #: may depend. Symbols that depend on more are not used as marks.
 BEFORE, AFTER = 8, 10
 _FAR = np.iinfo(np.uint64).max
-_PLACE_BITS = np.uint64(24)
+_PLACE_BITS = np.uint64(32)
 
 
 def _joined(names: np.ndarray, low: np.ndarray, high: np.ndarray, starts: np.ndarray, with_next: np.ndarray, combine) -> tuple[np.ndarray, ...]:
@@ -75,14 +76,15 @@ def marks(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def window_keys(words: np.ndarray, width: int) -> np.ndarray:
+def window_keys(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of ``width`` words the hash of the words around its
-    mark, or of all its words if it has none. Equal windows have equal keys."""
+    mark, or of all its words if it has none, and the word where the mark (or
+    the window) starts. Equal windows have equal hashes."""
     n = len(words) - width + 1
     if n <= 0:
-        return np.empty(0, dtype=np.uint64)
-    places = np.arange(len(words), dtype=np.uint64)
-    ranked = np.where((named := marks(words)) == _FAR, _FAR, (named >> _PLACE_BITS << _PLACE_BITS) | places)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    named = marks(words)
+    ranked = np.where(named == _FAR, _FAR, (named >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(words), dtype=np.uint64))
     # Smallest over the marks that lie far enough from both ends, by doubling.
     least, reach, span = ranked[BEFORE:], 1, width - AFTER - BEFORE + 1
     while reach < span:
@@ -90,91 +92,136 @@ def window_keys(words: np.ndarray, width: int) -> np.ndarray:
         least = np.minimum(least[:-step], least[step:])
         reach += step
     least = least[:n]
-    around = window_hashes(words, BEFORE + AFTER)
-    place = np.where(least == _FAR, BEFORE, least & np.uint64((1 << 24) - 1)).astype(np.int64)
-    keys = around[place - BEFORE]
     alone = np.flatnonzero(least == _FAR)
+    place = (least & np.uint64((1 << 32) - 1)).astype(np.int64)
+    place[alone] = BEFORE
+    keys = window_hashes(words, BEFORE + AFTER)[place - BEFORE]
     if len(alone):
         keys[alone] = mix(window_hashes(words, width)[alone] + np.uint64(1))
-    return keys
+        place[alone] = alone
+    return keys, place
+
+
+class _Windows:
+    """Windows of a block of texts that lie within one text."""
+
+    def __init__(self, block: Block, width: int):
+        self.words, self.width = block.hashes, width
+        self.text = np.repeat(np.arange(len(block.texts)), np.diff(block.first))
+        n = max(len(self.words) - width + 1, 0)
+        self.start = np.flatnonzero(self.text[:n] == self.text[width - 1 : width - 1 + n])
+
+    def hashes(self) -> np.ndarray:
+        return window_hashes(self.words, self.width)[self.start]
+
+    def among(self, values: np.ndarray, known: list) -> np.ndarray:
+        """Which windows have a value that is known for their text."""
+        some = [np.asarray(own).view(np.uint64) + mix(np.array([i + 1], dtype=np.uint64)) for i, own in enumerate(known) if own is not None]
+        if not some:
+            return np.zeros(len(values), dtype=bool)
+        return np.isin(values + mix(self.text[self.start].astype(np.uint64) + np.uint64(1)), np.concatenate(some))
+
+
+def _rows(ids: np.ndarray, text: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    """One row for each text and distinct value of a block. ``known``: the
+    block has the value elsewhere too. ``asks``: the row is to be compared with
+    other blocks; of known rows one for each value is enough."""
+    order = np.lexsort((text, values))
+    text, values = text[order], values[order]
+    start = np.r_[True, values[1:] != values[:-1]][: len(values)]
+    first = np.flatnonzero(start | np.r_[True, text[1:] != text[:-1]][: len(values)])
+    known = np.r_[~start[1:], False][: len(values)] | ~start
+    return pd.DataFrame({"id": ids[text[first]], "value": values[first].view(np.int64), "known": known[first], "asks": start[first]})
+
+
+def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by value, those not yet known whose neighbour has the
+    same value."""
+    held, before = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        value = batch["value"].to_numpy()
+        same = value[1:] == value[:-1]
+        found = np.r_[before is not None and value[0] == before, same] & ~batch["known"].to_numpy()
+        found[:-1] |= same & ~batch["known"].to_numpy()[:-1]
+        yield batch.loc[:, ["id", "value"]][:-1][found[:-1]]
+        held, before = batch[-1:], value[-2] if len(value) > 1 else before
+    if held is not None and before is not None and held["value"].iloc[0] == before and not held["known"].iloc[0]:
+        yield held[["id", "value"]]
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values and whether each stands there more than once."""
-    distinct, n = np.unique(values, return_counts=True)
-    return distinct, n > 1
-
-
-def _long_texts(block: Block, width: int) -> Iterator[tuple[int, int]]:
-    for i, j in enumerate(block.texts):
-        if block.first[i + 1] - block.first[i] >= width:
-            yield i, j
-
-
-def _rows(found: list[tuple[str, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    """One row for each distinct value of each text."""
-    ids = np.repeat(np.array([doc for doc, _, _ in found], dtype=object), [len(value) for _, value, _ in found])
-    value = np.concatenate([v for _, v, _ in found] or [np.empty(0, dtype=np.uint64)])
-    return pd.DataFrame({"id": ids, "value": value.view(np.int64), "again": np.concatenate([a for _, _, a in found] or [np.empty(0, dtype=bool)])})
+def _repeated(rows: DataFrame, name: str) -> DataFrame:
+    """``id`` and ``name``: for each text its values that also stand elsewhere.
+    A value that stands in very many texts is known within the blocks already,
+    and few of its rows are dealt out."""
+    rows = settled(rows, name)
+    asked = rows.where("asks").repartition("value").sortWithinPartitions("value")
+    met = asked.mapInPandas(_met, rows.select("id", "value").schema)
+    return rows.where("known").select("id", "value").unionAll(met).groupBy("id").agg(F.collect_list("value").alias(name))
 
 
-def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    """``id`` and ``found``: for each text its ``value`` that also stand
-    elsewhere, from one row for each text and distinct value."""
-    spread = rows.repartition("value")
-    shared = spread.groupBy("value").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("value")
-    return spread.join(shared, "value").groupBy("id").agg(F.collect_list("value").alias(name))
+def _kept_text(data: bytes, starts: np.ndarray, ends: np.ndarray, keep: np.ndarray) -> str:
+    """Words to keep, joined by blanks."""
+    change = np.flatnonzero(np.diff(np.r_[False, keep, False].astype(np.int8))).tolist()
+    runs = [data[starts[a] : ends[b - 1]].split() for a, b in zip(change[::2], change[1::2], strict=True)]
+    return b" ".join([word for run in runs for word in run]).decode("utf-8", "replace")
 
 
 def remove_repeated(docs: DataFrame, width: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Texts without the words of repeated passages.
 
-    A passage of ``width`` words (29 or more) is repeated if its sequence of
+    A passage of ``width`` words (18 or more) is repeated if its sequence of
     words starts anywhere else, in the same text too. One row per row of
     ``docs``: the id column, n_words, n_removed and text, the words kept,
     joined by blanks. A null or empty text has no words and gives an empty
-    one. Ids should be unique: rows that share an id are taken for parts of
-    one document, and what is repeated in one of them is removed from all. A
-    null id is an id of its own. An empty table gives an empty result.
+    one. Ids should be unique: rows that share an id count as one document
+    when passages are compared. Rows without an id are not compared and keep
+    all words. An empty table gives an empty result.
     """
-    own = docs.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.col(id_column).alias("_own"), F.col(text_column).alias("text"))
+    own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each_block(batches: Iterator[pd.DataFrame], column: str | None = None) -> Iterator[tuple[np.ndarray, Block, list]]:
         for batch in batches:
-            ids = batch["id"].tolist()
+            ids, known = batch["id"].to_numpy(), batch[column].tolist() if column else []
             for block in blocks(batch["text"].tolist()):
-                yield _rows([(ids[j], *_counted(window_keys(block.of(i), width))) for i, j in _long_texts(block, width)])
+                places = slice(block.texts.start, block.texts.stop)
+                yield ids[places], block, known[places]
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, known = batch["id"].tolist(), batch["places"].tolist()
-            for block in blocks(batch["text"].tolist()):
-                rows = []
-                for i, j in _long_texts(block, width):
-                    words = block.of(i)
-                    open_ = np.isin(window_keys(words, width), np.asarray(known[j]).view(np.uint64))
-                    rows.append((ids[j], *_counted(window_hashes(words, width)[open_])))
-                yield _rows(rows)
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, block, _ in each_block(batches):
+            windows = _Windows(block, width)
+            if len(windows.start):
+                key, place = (x[windows.start] for x in window_keys(windows.words, width))
+                # One row for each mark, and for each window without one.
+                _, first = np.unique(place + (place == windows.start) * len(windows.words), return_index=True)
+                yield _rows(ids, windows.text[windows.start][first], key[first])
+
+    def open_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, block, known in each_block(batches, "places"):
+            windows = _Windows(block, width)
+            if len(windows.start):
+                sought = windows.among(window_keys(windows.words, width)[0][windows.start], known)
+                yield _rows(ids, windows.text[windows.start][sought], windows.hashes()[sought])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            known, rows = batch["repeated"].tolist(), []
-            for block in blocks(batch["text"].tolist()):
-                for i, j in enumerate(block.texts):
-                    words = block.of(i)
-                    cover = np.zeros(len(words) + 1, dtype=np.int64)
-                    if known[j] is not None and len(words) >= width:
-                        found = np.flatnonzero(np.isin(window_hashes(words, width), np.asarray(known[j]).view(np.uint64)))
-                        np.add.at(cover, found, 1)
-                        np.add.at(cover, found + width, -1)
-                    kept = np.flatnonzero(np.cumsum(cover)[:-1] == 0) + block.first[i]
-                    text = b" ".join([block.data[a:b] for a, b in zip(block.starts[kept].tolist(), block.ends[kept].tolist(), strict=True)])
-                    rows.append((len(words), len(words) - len(kept), text.decode("utf-8", "replace")))
-            yield pd.DataFrame({"_own": batch["_own"]} | dict(zip(("n_words", "n_removed", "text"), zip(*rows, strict=True), strict=True)))
-
-    row = "id string, value long, again boolean"
-    texts = own.repartition("id")
-    places = _repeated(own.select("id", "text").mapInPandas(keys, row), "places")
-    repeated = _repeated(texts.join(places, "id").select("id", "text", "places").mapInPandas(windows, row), "repeated")
+        for ids, block, known in each_block(batches, "repeated"):
+            windows = _Windows(block, width)
+            cover = np.zeros(len(windows.words) + 1, dtype=np.int64)
+            if len(windows.start):
+                found = windows.start[windows.among(windows.hashes(), known)]
+                np.add.at(cover, found, 1)
+                np.add.at(cover, found + width, -1)
+            keep, rows = np.cumsum(cover)[:-1] == 0, []
+            for a, b in zip(block.first.tolist(), block.first[1:].tolist(), strict=False):
+                rows.append((b - a, b - a - int(keep[a:b].sum()), _kept_text(block.data, block.starts[a:b], block.ends[a:b], keep[a:b])))
+            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "text"]).assign(id=ids)
+
     kind = docs.schema[id_column].dataType.simpleString()
-    return texts.join(repeated, "id", "left").select("_own", "text", "repeated").mapInPandas(cut, f"_own {kind}, n_words long, n_removed long, text string").withColumnRenamed("_own", id_column)
+    row = f"id {kind}, value long, known boolean, asks boolean"
+    texts = own.repartition("id")
+    places = _repeated(own.where("id is not null").mapInPandas(keys, row), "places")
+    repeated = _repeated(texts.join(places, "id").mapInPandas(open_windows, row), "repeated")
+    result = texts.join(repeated, "id", "left").mapInPandas(cut, f"id {kind}, n_words long, n_removed long, text string")
+    return result.withColumnRenamed("id", id_column)
