@@ -41,7 +41,7 @@ from tempora.llm.shared_files import settled
 
 GROUPS = 32
 #: A length is large if it fills more than this share of a sequence.
-LARGE_FROM = (1 / 2, 1 / 3, 1 / 4)
+LARGE_FROM = (1 / 2, 1 / 3, 1 / 4, 0)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Beyond Latin letters and common punctuation the two tokenizer libraries
 #: might class a character differently; such texts take the slower one.
