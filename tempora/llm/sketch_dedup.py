@@ -81,15 +81,13 @@ def _candidate_links(lists: DataFrame, least: float) -> DataFrame:
     return lists.repartition("unit").sortWithinPartitions("unit").mapInPandas(compare, "a long, b long")
 
 
-def _confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed_links(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, groups = batch["id"].tolist(), batch["component"].tolist()
+            ids = batch["id"].to_numpy()
             for block in blocks(batch["text"].tolist(), lower=True):
-                yield pd.DataFrame({
-                    "id": [ids[j] for j in block.texts], "component": [groups[j] for j in block.texts],
-                    "shingles": [shingle_set(block.of(i), width).view(np.int64) for i in range(len(block.texts))],
-                })
+                own = [shingle_set(block.of(i), width).view(np.int64) for i in range(len(block.texts))]
+                yield pd.DataFrame({"id": ids[block.texts.start : block.texts.stop], "shingles": own})
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in each_unit(batches):
@@ -99,8 +97,9 @@ def _confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
             if len(a):
                 yield pd.DataFrame({"a": a, "b": b})
 
-    units = meeting_units(texts.mapInPandas(sets, "id long, component long, shingles array<long>"), ["component"], "id", GROUP_BLOCK)
-    return units.select("unit", "id", "shingles").repartition("unit").sortWithinPartitions("unit").mapInPandas(confirm, "a long, b long")
+    full = docs.join(candidates, "id", "left_semi").mapInPandas(sets, "id long, shingles array<long>")
+    units = meeting_units(candidates, ["component"], "id", GROUP_BLOCK).select("unit", "id")
+    return units.join(full, "id").select("unit", "id", "shingles").repartition("unit").sortWithinPartitions("unit").mapInPandas(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -129,8 +128,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     lists = meeting_units(postings, ["low", "high"], "id", LIST_BLOCK).select("unit", "id").join(different, "id")
     margin = 4 * math.sqrt(share * (1 - share) / RETAINED)
     candidates = smallest_reachable(_candidate_links(lists, share - margin))
-    texts = named.join(candidates.select(F.col("node").alias("id"), "component"), "id")
-    components = smallest_reachable(_confirmed_links(texts, width, percent))
+    components = smallest_reachable(_confirmed_links(named, candidates.withColumnRenamed("node", "id"), width, percent))
 
     found = classes.select(*same, F.col("id").alias("node")).join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     linked = sketches.select("id", *same).join(found, same, "left")
