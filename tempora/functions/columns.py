@@ -22,14 +22,20 @@ def col(c: str | Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros = F.unix_micros(col(ts))
-    days = F.floor(micros / F.lit(MICROS_PER_DAY))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    days = F.call_function("div", midnight, F.lit(MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))
 
 
+def today() -> dt.date:
+    """The current date in UTC."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def as_date(value: str | dt.date | Column | None) -> Column:
-    """A date literal; ``None`` means the session's current date."""
+    """A date literal; ``None`` means the current date in UTC."""
     if value is None:
-        return F.current_date()
+        value = today()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

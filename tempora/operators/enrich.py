@@ -12,23 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
 
 
 class AmbiguousLabel(ValueError):
     """A looked-up name occurs in more than one dimension row."""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs little.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def exclude_ids(df: DataFrame, column: str, ids: Sequence[int]) -> DataFrame:
     """Drop rows whose ``column`` is one of ``ids``; null ids are dropped too,
     as in ``NOT IN``."""
@@ -42,13 +31,12 @@ def attach_dimension(
     dim: DataFrame,
     on: dict[str, str],
     take: dict[str, str],
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join ``dim`` on ``on`` (df column -> dim column) and add the
     ``take`` columns (output name -> dim column). No match gives nulls; the
     dimension key must be unique."""
     right = dim.select(*[F.col(d).alias(c) for c, d in on.items()], *[F.col(d).alias(o) for o, d in take.items()])
-    return df.join(broadcast_if_small(right, max_rows), list(on), "left")
+    return df.join(right, list(on), "left")
 
 
 def profile_labels(df: DataFrame, speciality: DataFrame, occupation: DataFrame, study_objective: DataFrame) -> DataFrame:

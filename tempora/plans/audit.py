@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import as_date, utc_date
-from tempora.operators.enrich import broadcast_if_small
 from tempora.operators.history import COPIES, count_copies
 from tempora.operators.sequence import DEFAULT_CHUNK_SIZE, chunked, neighbours, prior_max
 from tempora.plans.profile import PROFILE_ORDER
@@ -104,7 +103,7 @@ def unknown_references(history: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     dimension table lacks."""
     used = _references(history.select("region", *[c for c, _ in REFERENCES]))
     counted = used.groupBy("region", "reference", "id").agg(F.sum("_w").alias("rows"))
-    known = broadcast_if_small(_dimension_keys(dims))
+    known = _dimension_keys(dims)
     return counted.join(known, ["region", "reference", "id"], "left_anti").select("region", "reference", "id", "rows")
 
 
@@ -128,12 +127,12 @@ def history_checks(
         return F.coalesce(F.sum(F.when(cond, copies).otherwise(0)), F.lit(0)).cast("long")
 
     flags = prior_max(rows, KEYS, "version", "updated_at")
-    known_keys = broadcast_if_small(_dimension_keys(dims))
+    known_keys = _dimension_keys(dims)
     for column, _ in REFERENCES:
         found = known_keys.where(F.col("reference") == column).select(
             "region", F.col("id").alias(column), F.lit(True).alias(f"_known_{column}")
         )
-        flags = flags.join(F.broadcast(found), ["region", column], "left")
+        flags = flags.join(found, ["region", column], "left")
 
     def unknown(column: str) -> F.Column:
         return F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()

@@ -2,8 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder holding the tables
 (``<root>/<table>.parquet``) and returns a DataFrame; nothing is collected.
-Jobs that depend on the day of the run take ``as_of``; by default they use
-``REPORTING_DAY`` so that published histories are reproducible.
+Jobs that depend on the day of the run take ``as_of``; without it histories
+run up to the current date in UTC.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from tempora.operators.spells import daily_distinct_counts, merge_runs
 from tempora.plans import audit, career, profile, status
 from tempora.sources.tables import HistoryTables
 
-# Day the published histories run up to.
-REPORTING_DAY = dt.date(2026, 12, 31)
 # Default day of the point-in-time profile view.
 SNAPSHOT_DAY = dt.date(2020, 6, 30)
 
@@ -35,26 +33,26 @@ def _dims(t: HistoryTables) -> dict[str, DataFrame]:
 # --- profile family -------------------------------------------------------
 
 
-def profile_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def profile_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Validity interval of every profile version of known users."""
     t = _tables(spark, root)
     return profile.profile_intervals(t.profile_history, t.user_accounts, as_of)
 
 
-def labelled_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def labelled_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     return profile.labelled_intervals(
         t.profile_history, t.user_accounts, t.speciality, t.occupation, t.study_objective, as_of
     )
 
 
-def profile_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def profile_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per known user, day and covering version, with labels."""
     return profile.daily_from_intervals(labelled_intervals(spark, root, as_of))
 
 
 def profile_snapshot(
-    spark: SparkSession, root: str, day: dt.date | str = SNAPSHOT_DAY, as_of: dt.date | str | None = REPORTING_DAY
+    spark: SparkSession, root: str, day: dt.date | str = SNAPSHOT_DAY, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """The profile rows of one day, read off the intervals without
     generating any other day."""
@@ -65,13 +63,13 @@ def profile_snapshot(
     )
 
 
-def profile_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def profile_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Distinct known users per day, region and occupation."""
     runs = merge_runs(labelled_intervals(spark, root, as_of), ["user_guid", "region", "occupation_name"], "start_date", "end_date")
     return daily_distinct_counts(runs, ["region", "occupation_name"]).select("date", "region", "occupation_name", "users")
 
 
-def profile_daily_summary(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def profile_daily_summary(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """First day, last day and days held, per user and occupation."""
     runs = merge_runs(labelled_intervals(spark, root, as_of), ["user_guid", "occupation_name"], "start_date", "end_date")
     return runs.groupBy("user_guid", "occupation_name").agg(
@@ -79,7 +77,7 @@ def profile_daily_summary(spark: SparkSession, root: str, as_of: dt.date | str |
     )
 
 
-def doubled_days(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def doubled_days(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """User days covered by two or more daily profile rows."""
     from tempora.operators.spells import coverage_segments
 
@@ -107,24 +105,24 @@ def career_timeline(spark: SparkSession, root: str) -> DataFrame:
     return career.career_timeline_from(career_origins(spark, root), labels)
 
 
-def inferred_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def inferred_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Profile intervals split into timeline-covered and uncovered pieces."""
     stages = career.user_stages(career_timeline(spark, root))
     return career.split_by_stages(labelled_intervals(spark, root, as_of), stages)
 
 
-def profile_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def profile_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily profiles with the inferred career timeline overriding the
     declared occupation on the days it covers."""
     return career.inferred_daily_from_pieces(inferred_pieces(spark, root, as_of))
 
 
-def occupation_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def occupation_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Runs of consecutive days with the same (inferred) occupation."""
     return merge_runs(inferred_pieces(spark, root, as_of), ["user_guid", "occupation_name"], "piece_start", "piece_end")
 
 
-def timeline_overrides(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def timeline_overrides(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Declared daily occupations replaced by the timeline, and by what."""
     covered = inferred_pieces(spark, root, as_of).where(F.col("covered"))
     days = career.days_of_pieces(covered)
@@ -155,7 +153,7 @@ def unknown_references(spark: SparkSession, root: str) -> DataFrame:
     return audit.unknown_references(t.profile_history, _dims(t))
 
 
-def history_checks(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def history_checks(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     return audit.history_checks(t.profile_history, t.user_accounts, _dims(t), as_of)
 
@@ -168,7 +166,7 @@ def status_changes(spark: SparkSession, root: str) -> DataFrame:
     return status.status_changes(_tables(spark, root).profile_history)
 
 
-def status_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def status_intervals(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     return status.status_intervals(_tables(spark, root).profile_history, as_of)
 
 
@@ -176,7 +174,7 @@ def exam_dates(spark: SparkSession, root: str) -> DataFrame:
     return status.exam_dates(_tables(spark, root).exam)
 
 
-def projected_exam_dates(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def projected_exam_dates(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     iv = status.status_intervals(t.profile_history, as_of)
     return status.projected_exam_dates(iv, t.exam).select(
@@ -184,32 +182,32 @@ def projected_exam_dates(spark: SparkSession, root: str, as_of: dt.date | str |
     )
 
 
-def semester_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def semester_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     return status.semester_pieces(t.profile_history, t.exam, as_of)
 
 
-def eu_status_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def eu_status_pieces(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     return status.eu_status_pieces_from(status.semester_pieces(t.profile_history, t.exam, as_of), t.occupation)
 
 
-def us_status_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def us_status_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     t = _tables(spark, root)
     return status.us_status_daily_from(status.semester_pieces(t.profile_history, t.exam, as_of))
 
 
-def graduation_de(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def graduation_de(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     return status.graduation_de_from(eu_status_pieces(spark, root, as_of))
 
 
-def status_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def status_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Daily status, relative semester and graduation_de of every user."""
     t = _tables(spark, root)
     return status.status_daily_from(status.semester_pieces(t.profile_history, t.exam, as_of), None)
 
 
-def status_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def status_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """status_daily plus the occupation inferred for licensed eu users."""
     t = _tables(spark, root)
     pieces = status.semester_pieces(t.profile_history, t.exam, as_of)
@@ -223,30 +221,30 @@ def _status_runs(spark: SparkSession, root: str, as_of) -> DataFrame:
     return merge_runs(classified, ["user_guid", "region", "status"], "piece_start", "piece_end")
 
 
-def eu_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def eu_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     runs = _status_runs(spark, root, as_of).where(F.col("region") == "eu")
     return runs.select("user_guid", "status", "start_date", "end_date", "days")
 
 
-def us_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def us_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     runs = _status_runs(spark, root, as_of).where(F.col("region") == "us")
     return runs.select("user_guid", "status", "start_date", "end_date", "days")
 
 
-def status_summary(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def status_summary(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     runs = _status_runs(spark, root, as_of)
     return runs.groupBy("user_guid", "status").agg(
         F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"), F.sum("days").alias("days")
     )
 
 
-def eu_status_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY) -> DataFrame:
+def eu_status_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     runs = _status_runs(spark, root, as_of).where(F.col("region") == "eu")
     return daily_distinct_counts(runs, ["status"]).select("date", "status", "users")
 
 
 def monthly_status_users_approx(
-    spark: SparkSession, root: str, as_of: dt.date | str | None = REPORTING_DAY, rsd: float | None = None
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, rsd: float | None = None
 ) -> DataFrame:
     """Distinct users per month, region and status, as a double.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
 from tempora.functions.columns import date_from_parts, surrogate_key
-from tempora.operators.enrich import broadcast_if_small, label_of, unique_labels
+from tempora.operators.enrich import label_of, unique_labels
 from tempora.operators.history import collapse_unchanged, expand_days, interval_bounds
 from tempora.operators.rules import (
     EU_LICENSED,
@@ -160,7 +160,7 @@ def projected_exam_dates(
     fallback to the final exam when it is unknown); else the final exam's
     own date.
     """
-    dates = broadcast_if_small(exam_dates(exam, calendar).select("region", F.col("id").alias("_exam"), F.col("exam_date").alias("_exam_date")))
+    dates = exam_dates(exam, calendar).select("region", F.col("id").alias("_exam"), F.col("exam_date").alias("_exam_date"))
     joined = intervals.withColumn("_exam", F.coalesce("preclinical_exam_id", "exam_id")).join(
         dates, ["region", "_exam"], "left"
     )

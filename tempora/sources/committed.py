@@ -72,7 +72,7 @@ class CommittedTable:
                     body = json.loads(self._io.toString(stream, "UTF-8"))
                 finally:
                     stream.close()
-            except Exception:
+            except ValueError:  # cut off while it was written
                 continue
             return Commit(n, body["parts"], body.get("meta", {}), body.get("schema"))
         return None

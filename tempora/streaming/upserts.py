@@ -20,11 +20,14 @@ equals the batch job over all rows read, whatever the arrival order.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tempora.functions.columns import as_date
 from tempora.plans import profile, status
 from tempora.sources.committed import BUCKET, CommittedTable, bucket_of
 from tempora.sources.schemas import PROFILE_HISTORY
@@ -33,6 +36,8 @@ KEYS = ["region", "user_id"]
 LOG = "log"
 OUT = "out"
 DEFAULT_BUCKETS = 64
+# End of open versions while intervals are computed.
+OPEN = dt.date(9999, 12, 31)
 
 
 def _upsert(
@@ -41,28 +46,47 @@ def _upsert(
     buckets: int,
     log_columns: list[str],
     derive: Callable[[DataFrame], DataFrame],
+    stream_id: Callable[[], str],
 ) -> Callable[[DataFrame, int], None]:
+    """``buckets`` is for a new table; a stored one keeps its own number."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = CommittedTable(spark, table_path)
         prev = table.latest()
-        if prev is not None and prev.meta.get("batch_id", -1) >= batch_id:
-            return
-        rows = batch.select(*log_columns).withColumn(BUCKET, bucket_of(KEYS, buckets))
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-        if not touched:
-            table.replace_buckets({}, [], {**(prev.meta if prev else {}), "batch_id": batch_id})
-            return
-        stored = table.bucket_folders(LOG, touched)
-        log = rows
-        if stored:
-            old = spark.read.schema(rows.drop(BUCKET).schema).parquet(*stored)
-            log = old.withColumn(BUCKET, bucket_of(KEYS, buckets)).unionByName(rows)
-        derived = derive(log.drop(BUCKET)).withColumn(BUCKET, bucket_of(KEYS, buckets))
-        table.replace_buckets({LOG: log, OUT: derived}, touched, {"batch_id": batch_id, "buckets": buckets})
+        own = {"stream": stream_id(), "buckets": buckets}
+        if prev is not None:
+            if prev.meta.get("stream") != own["stream"]:
+                raise ValueError(f"{table_path} is kept by another stream: continue from its checkpoint or name a new table")
+            if prev.meta["batch_id"] >= batch_id:
+                return
+            own["buckets"] = prev.meta["buckets"]
+        _apply(spark, table, batch.select(*log_columns), {**own, "batch_id": batch_id}, derive)
 
     return apply
 
 
+def _apply(spark: SparkSession, table: CommittedTable, batch: DataFrame, meta: dict, derive: Callable[[DataFrame], DataFrame]) -> None:
+    buckets = meta["buckets"]
+    rows = batch.withColumn(BUCKET, bucket_of(KEYS, buckets))
+    touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    if not touched:
+        table.replace_buckets({}, [], meta)
+        return
+    stored = table.bucket_folders(LOG, touched)
+    log = rows
+    if stored:
+        old = spark.read.schema(rows.drop(BUCKET).schema).parquet(*stored)
+        log = old.withColumn(BUCKET, bucket_of(KEYS, buckets)).unionByName(rows)
+    derived = derive(log.drop(BUCKET)).withColumn(BUCKET, bucket_of(KEYS, buckets))
+    table.replace_buckets({LOG: log, OUT: derived}, touched, meta)
+
+
+def _id_of(spark: SparkSession, checkpoint: str) -> Callable[[], str]:
+    """The id that Spark gave the stream with this checkpoint, from the file
+    in which it keeps the id over restarts."""
+    return lambda: json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def _start(
     spark: SparkSession,
     source: str,
@@ -80,24 +104,30 @@ def _start(
     return writer.start()
 
 
+def open_intervals(log: DataFrame, user_accounts: DataFrame) -> DataFrame:
+    """Profile intervals whose open versions have no end date."""
+    intervals = profile.profile_intervals(log, user_accounts, OPEN)
+    return intervals.withColumn("end_date", F.nullif("end_date", F.lit(OPEN)))
+
+
 def stream_profile_intervals(
     spark: SparkSession,
     source: str,
     user_accounts: DataFrame,
     table_path: str,
     checkpoint: str,
-    as_of: dt.date | str | None,
     buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the profile intervals of known users at ``table_path``."""
+    """Maintain the profile intervals of known users at ``table_path``. Open
+    versions are stored without an end; ``read_intervals`` gives them one."""
     columns = [f.name for f in PROFILE_HISTORY.fields]
 
     def derive(log: DataFrame) -> DataFrame:
-        return profile.profile_intervals(log, user_accounts, as_of)
+        return open_intervals(log, user_accounts)
 
-    apply = _upsert(spark, table_path, buckets, columns, derive)
+    apply = _upsert(spark, table_path, buckets, columns, derive, _id_of(spark, checkpoint))
     return _start(spark, source, checkpoint, apply, max_files_per_trigger, available_now)
 
 
@@ -112,7 +142,7 @@ def stream_status_changes(
 ) -> StreamingQuery:
     """Maintain the real study-status changes at ``table_path``; a late row
     can turn a stored change into a no-op or a dropped row into a change."""
-    apply = _upsert(spark, table_path, buckets, list(status.STATUS_COLUMNS), status.status_changes)
+    apply = _upsert(spark, table_path, buckets, list(status.STATUS_COLUMNS), status.status_changes, _id_of(spark, checkpoint))
     return _start(spark, source, checkpoint, apply, max_files_per_trigger, available_now)
 
 
@@ -121,4 +151,10 @@ def read_output(spark: SparkSession, table_path: str) -> DataFrame:
     return CommittedTable(spark, table_path).read(OUT)
 
 
-__all__ = ["stream_profile_intervals", "stream_status_changes", "read_output"]
+def read_intervals(spark: SparkSession, table_path: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Current intervals of a stream-maintained table; open versions end on
+    ``as_of``, by default today."""
+    return read_output(spark, table_path).withColumn("end_date", F.coalesce("end_date", as_date(as_of)))
+
+
+__all__ = ["stream_profile_intervals", "stream_status_changes", "read_output", "read_intervals"]

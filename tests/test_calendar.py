@@ -5,6 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import DEFAULT_CALENDAR
+from tempora.functions.columns import today, utc_date
+from tempora.plans import profile
+from tests import builders as b
 
 
 def brute_force(day: dt.date):
@@ -37,3 +40,16 @@ def test_frame_has_62_periods(spark):
     assert rows[0]["period_start"] == dt.date(2000, 4, 20)
     assert rows[60]["period_end"] == dt.date(2030, 10, 19)
     assert rows[61]["period_end"] is None
+
+
+def test_utc_date_at_the_edges(spark):
+    texts = ["9999-12-31 23:59:59.999999", "1969-12-31 23:59:59.999999", "1970-01-01 00:00:00", "1960-02-29 12:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_date(F.col("t").cast("timestamp")).cast("string"))
+    assert [r[0] for r in df.collect()] == [t[:10] for t in texts]
+
+
+def test_open_versions_reach_today(spark):
+    log = b.history(spark, [{"region": "eu", "user_id": 1, "version": 1, "created_at": "2020-01-01", "updated_at": "2020-01-01"}])
+    before = today()
+    end = profile.profile_intervals(log, b.accounts(spark, [("eu", 1)]), None).first()["end_date"]
+    assert before <= end <= today()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tempora.plans import jobs, refresh
 from tempora.sources.committed import BUCKET, CommittedTable, bucket_of
 from tempora.sources.tables import SchemaError, read_table
 
@@ -33,3 +34,23 @@ def test_missing_column_fails(spark, tmp_path):
     spark.range(3).withColumnRenamed("id", "region").write.parquet(str(tmp_path / "exam.parquet"))
     with pytest.raises(SchemaError):
         read_table(spark, str(tmp_path), "exam")
+
+
+def test_unreadable_newest_commit_is_reported(spark, tmp_path):
+    t = CommittedTable(spark, str(tmp_path / "t"))
+    t.replace(spark.range(2))
+    t.replace(spark.range(3))
+    newest = tmp_path / "t" / "_commits" / "000000000002.json"
+    newest.unlink()
+    newest.mkdir()  # stands for any failing read
+    with pytest.raises(Exception):
+        t.latest()
+
+
+@pytest.mark.parametrize("write", [refresh.write_profile_intervals, refresh.write_history_checks])
+def test_written_reports_read_back(spark, small, tmp_path, write):
+    write(spark, small, str(tmp_path / "t"), "2026-12-31")
+    job = getattr(jobs, write.__name__.removeprefix("write_"))
+    want = job(spark, small, as_of="2026-12-31")
+    got = CommittedTable(spark, str(tmp_path / "t")).read()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
