@@ -243,6 +243,12 @@ def eu_status_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str
     return daily_distinct_counts(runs, ["status"]).select("date", "status", "users")
 
 
+def status_daily_counts_us(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Distinct us users per day and study year."""
+    runs = _status_runs(spark, root, as_of).where(F.col("region") == "us")
+    return daily_distinct_counts(runs, ["status"]).select("date", "status", "users")
+
+
 def monthly_status_users_approx(
     spark: SparkSession, root: str, as_of: dt.date | str | None = None, rsd: float | None = None
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Plan shape: native expressions only, no cartesian products, one shuffle
 of the change log, and no shuffle above the day generator."""
 
+from pyspark.sql import functions as F
+
 from tempora.plans import jobs
 
 
@@ -33,3 +35,10 @@ def test_log_is_shuffled_once(spark, small):
     shuffles = [line for line in final.splitlines() if "REPARTITION_BY_NUM" in line and "ReusedExchange" not in line]
     assert len(shuffles) == 1
     assert "ReusedExchange" in final
+
+
+def test_us_daily_counts(spark, small):
+    days = jobs.us_status_daily(spark, small, as_of="2026-12-31")
+    want = days.groupBy("date", "status").agg(F.countDistinct("user_guid").alias("users"))
+    got = jobs.status_daily_counts_us(spark, small, as_of="2026-12-31")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
