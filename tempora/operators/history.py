@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import as_date, day_at, days_between, utc_date
@@ -109,3 +109,25 @@ def expand_days(df: DataFrame, start: str = "start_date", end: str = "end_date",
     s, e = F.col(start), F.col(end)
     spread = df.where(s <= e).select("*", days_between(s, e))
     return spread.withColumn(out, day_at(s)).drop("_offset")
+
+
+def changed_days(before: DataFrame, after: DataFrame, columns: Sequence[str], start: str, end: str) -> DataFrame:
+    """``date``: the days for which two sets of closed intervals give different
+    daily rows of ``columns``, repeated rows counted.
+
+    Every interval counts up at its start and down after its end, with the
+    opposite sign for ``before``; a day differs where the sum is not zero.
+    """
+
+    def edges(df: DataFrame, sign: int) -> DataFrame:
+        first = F.struct(F.col(start).alias("_day"), F.lit(sign).alias("_n"))
+        past = F.struct(F.date_add(end, 1).alias("_day"), F.lit(-sign).alias("_n"))
+        return df.where(F.col(start) <= F.col(end)).select(*columns, F.inline(F.array(first, past)))
+
+    moved = edges(after, 1).unionByName(edges(before, -1)).groupBy(*columns, "_day").agg(F.sum("_n").alias("_n")).where("_n != 0")
+    along = Window.partitionBy(*columns).orderBy("_day")
+    runs = moved.select(
+        F.col("_day").alias("first"), F.date_sub(F.lead("_day").over(along), 1).alias("last"), F.sum("_n").over(along).alias("n")
+    )
+    different = runs.where("n != 0").select("first", "last").distinct()
+    return expand_days(different, "first", "last").select("date").distinct()

@@ -8,21 +8,25 @@ the load cut-off the data was built from). Readers use the highest complete
 commit, so a run that stops before its commit leaves the previous table in
 place, and a restarted run simply writes a new folder.
 
-A table is either whole (one part, ``*``, optionally partitioned by columns
-such as ``date``) or bucketed: rows are hashed on a key into ``buckets``
-parts so that an upsert rewrites only the buckets it touches.
+A table is whole (one part, ``*``), made of days (one part for each ``date``),
+or bucketed: rows are hashed on a key into ``buckets`` parts. An update of
+days or buckets writes only those it touches; the new commit names the old
+folders of all others.
 
 Old folders are not removed: data folders are immutable, so a reader never
 sees a file vanish; retention is left to the storage's own lifecycle rules.
-Paths go through Hadoop's FileSystem API, so HDFS, object stores and local
-folders behave the same.
+Paths go through Hadoop's FileSystem API. A commit is a rename to a name that
+is free; where renames are not atomic, as on some object stores, a table must
+have one writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,20 +115,46 @@ class CommittedTable:
         if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if kind is None and WHOLE not in commit.parts:
+            # Days from several runs: the run is a partition column of its own.
+            return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("run")
         return reader.parquet(*folders)
 
     # --- writing --------------------------------------------------------
 
     def replace(self, df: DataFrame, partition_by: tuple[str, ...] = (), meta: dict | None = None) -> Commit:
         """Write ``df`` as the whole new table and commit it."""
-        run = f"data/{uuid.uuid4().hex}"
+        run = self._write(df, partition_by)
+        prev = self.latest()
+        commit = Commit((prev.number + 1) if prev else 1, {WHOLE: run}, meta or {}, df.schema.json())
+        self._write_commit(commit)
+        return commit
+
+    def _write(self, df: DataFrame, partition_by: tuple[str, ...]) -> str:
+        run = f"data/run=r{uuid.uuid4().hex}"
         writer = df.hint("rebalance", *partition_by) if partition_by else df
         w = writer.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.path}/{run}")
+        return run
+
+    def _days(self, run: str) -> dict[str, str]:
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.path}/{run}"))]
+        return {n.removeprefix("date="): f"{run}/{n}" for n in names if n.startswith("date=")}
+
+    def replace_days(self, df: DataFrame, days: Collection[dt.date], after: dt.date, meta: dict | None = None) -> Commit:
+        """In a table partitioned by ``date``, replace the rows of ``days`` and
+        of every day later than ``after`` by the rows of ``df``, which has no
+        others. All other days stay where they are."""
         prev = self.latest()
-        commit = Commit((prev.number + 1) if prev else 1, {WHOLE: run}, meta or {}, df.schema.json())
+        if prev is None:
+            raise FileNotFoundError(f"no committed table at {self.path}")
+        parts = self._days(prev.parts[WHOLE]) if WHOLE in prev.parts else prev.parts
+        gone = {d.isoformat() for d in days}
+        kept = {d: folder for d, folder in parts.items() if d not in gone and d <= after.isoformat()}
+        written = self._days(self._write(df, ("date",)))
+        commit = Commit(prev.number + 1, kept | written, meta or {}, df.schema.json())
         self._write_commit(commit)
         return commit
 
