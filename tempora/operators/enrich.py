@@ -1,8 +1,7 @@
 """Joins against dimension tables and label lookups.
 
-Dimension tables (occupations, specialities, exams, ...) are small and fixed,
-but their size is checked before they are broadcast; above the bound the
-join stays a shuffle join that adaptive execution can still re-plan.
+Dimension tables (occupations, specialities, exams, ...) are small; whether one
+is broadcast is left to Spark's limits on its size in bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 class AmbiguousLabel(ValueError):
     """A looked-up name occurs in more than one dimension row."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.columns import as_date, utc_date
 from tempora.operators.history import COPIES, count_copies
-from tempora.operators.sequence import DEFAULT_CHUNK_SIZE, chunked, neighbours, prior_max
+from tempora.operators.sequence import CHUNK, DEFAULT_CHUNK_SIZE, chunked, neighbours, prior_max
 from tempora.plans.profile import PROFILE_ORDER
 from tempora.sources.schemas import PROFILE_HISTORY
 
@@ -116,11 +116,15 @@ def history_checks(
 ) -> DataFrame:
     """Counts of change-log rows failing each data-quality check.
 
-    The log is folded to distinct rows with copy counts once; every check
-    then sums copy counts, so no check needs the raw rows again.
+    The log is partitioned and folded to distinct rows with copy counts once;
+    every check sums these counts within that partitioning. Only the latest
+    times of earlier versions take a second pass, over four columns. Rows
+    without region or user id belong to nobody and are left out.
     """
     cols = [f.name for f in PROFILE_HISTORY.fields]
-    rows = count_copies(chunked(history.select(*cols), KEYS, "version", chunk_size))
+    # The joins below need the keys; one filter for all branches lets them share the shuffle.
+    owned = history.select(*cols).where(F.col("region").isNotNull() & F.col("user_id").isNotNull())
+    rows = count_copies(chunked(owned, KEYS, "version", chunk_size))
     copies = F.col(COPIES)
 
     def count_if(cond: F.Column) -> F.Column:
@@ -152,12 +156,15 @@ def history_checks(
         F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("rows")) for n in names]))
     )
 
-    per_key = rows.groupBy(*KEYS, "version").agg(F.count(F.lit(1)).alias("_distinct"), F.sum(COPIES).alias("_rows"))
+    per_key = rows.groupBy(*KEYS, CHUNK, "version").agg(F.count(F.lit(1)).alias("_distinct"), F.sum(COPIES).alias("_rows"))
     conflicting = per_key.agg(
         F.lit("conflicting_key").alias("check"),
         F.coalesce(F.sum(F.when(F.col("_distinct") > 1, F.col("_rows")).otherwise(0)), F.lit(0)).cast("long").alias("rows"),
     )
-    missing = users_without_account(history, user_accounts).agg(
-        F.lit("no_account").alias("check"), F.coalesce(F.sum("versions"), F.lit(0)).cast("long").alias("rows")
+    per_chunk = rows.groupBy(*KEYS, CHUNK).agg(F.sum(COPIES).alias("_rows"))
+    # An anti join would move below the shuffle and keep it from being shared.
+    accounts = user_accounts.select("region", F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
+    missing = per_chunk.join(accounts, list(KEYS), "left").where(F.col("_known").isNull()).agg(
+        F.lit("no_account").alias("check"), F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows")
     )
     return stacked.unionByName(conflicting).unionByName(missing)

@@ -214,20 +214,22 @@ def status_daily_inferred(spark: SparkSession, root: str, as_of: dt.date | str |
     return status.status_daily_from(pieces, status.resident_labels(t.occupation))
 
 
-def _status_runs(spark: SparkSession, root: str, as_of) -> DataFrame:
+def _status_runs(spark: SparkSession, root: str, as_of, regions: tuple[str, ...] = ("eu", "us")) -> DataFrame:
+    """Runs of days with one status, of the users of ``regions``. The log is
+    filtered before it is partitioned, so that all its uses share one shuffle."""
     t = _tables(spark, root)
-    pieces = status.semester_pieces(t.profile_history, t.exam, as_of)
-    classified = status.classify_pieces(pieces, None).where(F.col("region").isin("eu", "us"))
-    return merge_runs(classified, ["user_guid", "region", "status"], "piece_start", "piece_end")
+    log = t.profile_history.where(F.col("region").isin(*regions) & F.col("user_id").isNotNull())
+    pieces = status.semester_pieces(log, t.exam, as_of)
+    return merge_runs(status.classify_pieces(pieces, None), ["user_guid", "region", "status"], "piece_start", "piece_end")
 
 
 def eu_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    runs = _status_runs(spark, root, as_of).where(F.col("region") == "eu")
+    runs = _status_runs(spark, root, as_of, ("eu",))
     return runs.select("user_guid", "status", "start_date", "end_date", "days")
 
 
 def us_status_spells(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    runs = _status_runs(spark, root, as_of).where(F.col("region") == "us")
+    runs = _status_runs(spark, root, as_of, ("us",))
     return runs.select("user_guid", "status", "start_date", "end_date", "days")
 
 
@@ -239,13 +241,13 @@ def status_summary(spark: SparkSession, root: str, as_of: dt.date | str | None =
 
 
 def eu_status_daily_counts(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    runs = _status_runs(spark, root, as_of).where(F.col("region") == "eu")
+    runs = _status_runs(spark, root, as_of, ("eu",))
     return daily_distinct_counts(runs, ["status"]).select("date", "status", "users")
 
 
 def status_daily_counts_us(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Distinct us users per day and study year."""
-    runs = _status_runs(spark, root, as_of).where(F.col("region") == "us")
+    runs = _status_runs(spark, root, as_of, ("us",))
     return daily_distinct_counts(runs, ["status"]).select("date", "status", "users")
 
 

@@ -7,7 +7,7 @@ inferred career timeline build on the same intervals.
 
 Plan shape: the log is shuffled once, on ``(region, user_id, version
 chunk)``; the account gate, the successor lookup and copy folding all reuse
-that partitioning. Dimension tables are broadcast after a size check. Days
+that partitioning. Days
 are generated last, with no shuffle after the generator.
 """
 

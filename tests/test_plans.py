@@ -1,6 +1,7 @@
 """Plan shape: native expressions only, no cartesian products, one shuffle
 of the change log, and no shuffle above the day generator."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tempora.plans import jobs
@@ -28,12 +29,13 @@ def test_no_python_or_cartesian_anywhere(spark, small):
             assert bad not in physical, (name, bad)
 
 
-def test_log_is_shuffled_once(spark, small):
-    df = jobs.profile_intervals(spark, small)
+@pytest.mark.parametrize("name, times", [("profile_intervals", 1), ("eu_status_spells", 1), ("status_summary", 1), ("history_checks", 2)])
+def test_log_shuffles_are_shared(spark, small, name, times):
+    df = getattr(jobs, name)(spark, small)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     shuffles = [line for line in final.splitlines() if "REPARTITION_BY_NUM" in line and "ReusedExchange" not in line]
-    assert len(shuffles) == 1
+    assert len(shuffles) == times
     assert "ReusedExchange" in final
 
 
