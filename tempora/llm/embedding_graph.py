@@ -2,8 +2,8 @@
 
 1. Vectors are assigned to the shards of their nearest centres, several each,
    so that the shards overlap.
-2. In each shard every vector gets a neighbour list, pruned robustly: a
-   neighbour is left out if one that was kept already is much closer to it.
+2. In each shard every vector gets a neighbour list, pruned from all members:
+   a neighbour is left out if one that was kept already is closer to it.
 3. The lists of all shards are united.
 4. Every vector searches the graph of its shards greedily, from the medoid and
    from its own place, and widens the search for as long as it finds vectors
@@ -33,8 +33,8 @@ BLOCK = 1000
 #: The centres are fitted on a sample of at most so many vectors.
 SAMPLE = 8000
 MOST_CENTRES = 2000
-NEIGHBOURS, CANDIDATES = 32, 64
-SLACK = 1.2
+#: Most neighbours outside the range that a vector chooses.
+NEIGHBOURS = 32
 BEAM = 4
 
 
@@ -74,29 +74,31 @@ def centres(sample: np.ndarray, n: int) -> np.ndarray:
     return chosen
 
 
-def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
-    """Robustly pruned neighbour lists of the vectors, both ways."""
-    n = len(x)
+def pruned_neighbours(x: np.ndarray, least: float) -> list[np.ndarray]:
+    """Pruned neighbour lists of the vectors, both ways.
+
+    A neighbour is left out only if a kept one is closer to it than the vector
+    itself; of equally close ones, as among copies, the first in order counts
+    as closer. So from each vector with a cosine of at least ``least`` a path
+    leads to the vector that comes closer with every step and never leaves the
+    range. Only neighbours outside the range are limited in number.
+    """
     near = x @ x.T
-    np.fill_diagonal(near, -2)
-    k = min(CANDIDATES, n - 1)
-    pool = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    pool = np.take_along_axis(pool, np.argsort(-np.take_along_axis(near, pool, 1), axis=1, kind="stable"), 1)
-    far = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, pool, 1), 0))
     edges = []
-    rows, alive = np.arange(n), np.ones(pool.shape, dtype=bool)
-    for _ in range(min(NEIGHBOURS, k)):
-        place = alive.argmax(axis=1)
-        some = alive[rows, place]
-        taken = pool[rows, place]
-        edges.append(np.stack([rows[some], taken[some]]))
-        alive[rows, place] = False
-        between = np.sqrt(np.maximum(2 - 2 * near[taken[:, None], pool], 0))
-        alive &= SLACK * between > far
-    a, b = np.concatenate(edges, axis=1)
-    a, b = np.concatenate([a, b]), np.concatenate([b, a])
-    order = np.argsort(a, kind="stable")
-    return np.split(b[order], np.searchsorted(a[order], np.arange(1, n)))
+    for i in range(len(x)):
+        own, left, n = near[i], near[i].copy(), 0
+        left[i] = -np.inf
+        while True:
+            taken = int(left.argmax())
+            if left[taken] == -np.inf or (n >= NEIGHBOURS and left[taken] < least):
+                break
+            edges.append((i, taken))
+            n += 1
+            left[near[taken] >= own if taken < i else near[taken] > own] = -np.inf
+            left[taken] = -np.inf
+    a, b = np.array(edges, dtype=np.int64).reshape(-1, 2).T
+    a, b = np.divmod(np.unique(np.concatenate([a * len(x) + b, b * len(x) + a])), len(x))
+    return np.split(b, np.searchsorted(a, np.arange(1, len(x))))
 
 
 def search(x: np.ndarray, lists: list[np.ndarray], starts: list[int], query: np.ndarray, least: float) -> np.ndarray:
@@ -125,10 +127,13 @@ def search(x: np.ndarray, lists: list[np.ndarray], starts: list[int], query: np.
     return np.array(sorted(found), dtype=np.int64)
 
 
-def _build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for unit in each_unit(batches):
-        ids, lists = unit["id"], pruned_neighbours(np.stack(unit["vector"]))
-        yield pd.DataFrame({"id": ids, "neighbours": [ids[np.unique(own)] for own in lists]})
+def _build(least: float):
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for unit in each_unit(batches):
+            ids, lists = unit["id"], pruned_neighbours(np.stack(unit["vector"]), least)
+            yield pd.DataFrame({"id": ids, "neighbours": [ids[own] for own in lists]})
+
+    return build
 
 
 def _links(least: float):
@@ -208,7 +213,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "v
         def in_units(df: DataFrame) -> DataFrame:
             return df.repartition("unit").sortWithinPartitions("unit")
 
-        built = in_units(units.select("unit", "id").join(assigned.select("id", "vector"), "id")).mapInPandas(_build, "id long, neighbours array<long>")
+        built = in_units(units.select("unit", "id").join(assigned.select("id", "vector"), "id")).mapInPandas(_build(least), "id long, neighbours array<long>")
         graph = built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
         searched = in_units(units.join(assigned, "id").join(graph, "id")).mapInPandas(_links(least), "a long, b long, n long")
         found = settled(searched, "links")

@@ -3,7 +3,7 @@
 import numpy as np
 
 from tempora.llm.chat_snapshots import format_chats
-from tempora.llm.embedding_graph import audit_recall, similar_vectors
+from tempora.llm.embedding_graph import audit_recall, pruned_neighbours, search, similar_vectors
 
 
 def test_vector_links(spark):
@@ -25,6 +25,27 @@ def test_vector_links(spark):
     assert similar_vectors(df.limit(0)).count() == 0
 
 
+def test_links_between_large_groups(spark):
+    r = np.random.default_rng(8)
+    one, other = np.eye(32)[0], np.eye(32)[0] * 0.96 + np.eye(32)[1] * 0.28
+    for noise in (0, 0.002):
+        groups = np.vstack([v + noise * r.normal(size=(100, 32)) for v in (one, other)])
+        x = np.vstack([groups, r.normal(size=(600, 32))])
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {row["vec_id"]: row for row in similar_vectors(df).collect()}
+        assert all(got[i]["n_links"] == 199 and got[i]["component_id"] == 0 for i in range(200))
+
+
+def test_search_finds_all_in_range():
+    r = np.random.default_rng(9)
+    middles = r.normal(size=(12, 24))
+    x = np.vstack([m + s * r.normal(size=(60, 24)) for m in middles for s in (0.15, 0.25)] + [middles[:3]] * 30)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    lists = pruned_neighbours(x, 0.95)
+    for i in range(len(x)):
+        assert search(x, lists, [i], x[i], 0.95).tolist() == np.flatnonzero(x @ x[i] >= 0.95).tolist()
+
+
 def test_snapshots_collapse(spark):
     # The conversations are made up for the test.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>"), (None, None)]
