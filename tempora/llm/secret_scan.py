@@ -25,31 +25,33 @@ KNOWN_FORMS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
 )
 _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
-WINDOW = 20
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
-#: Character classes with the least entropy, in bits, that counts as random
-#: in a window full of them.
+WINDOW, SHORTEST = 20, 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+#: Character classes with the least entropy, in bits, that counts as random in
+#: windows of ``SHORTEST`` to ``WINDOW`` characters full of them. One in 200
+#: random strings over the class has less.
 CLASSES = (
-    ("mixed", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.9),
-    ("upper_digits", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.7),
-    ("hex", frozenset("0123456789abcdefABCDEF"), 3.0),
+    ("mixed", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), (3.32, 3.38, 3.46, 3.51, 3.62)),
+    ("lower_digits", frozenset("abcdefghijklmnopqrstuvwxyz0123456789"), (3.07, 3.16, 3.19, 3.28, 3.34)),
+    ("upper_digits", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), (3.07, 3.16, 3.19, 3.28, 3.34)),
+    ("hex", frozenset("0123456789abcdefABCDEF"), (2.60, 2.66, 2.71, 2.79, 2.82)),
 )
 #: Harmless strings of key-like characters.
 ALLOWED = (
     re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+"),  # one word, however long
     re.compile(r"[0-9]+"),  # numbers
-    re.compile(r"(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/+=]+(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})?)+"),  # hyphenated words, paths
+    re.compile(r"(?:(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]+(?=[A-Z][a-z])|[A-Z]{2,}+(?![a-z]))++[0-9]{0,4}+|[0-9]++|[A-Za-z][a-z]?|(?=[-_/+=]))(?:[-_/+=]++|$))++"),  # joined words and numbers, paths
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # record identifiers
     re.compile(r"(.{1,4})\1+.{0,3}"),  # rulers and repeated patterns
 )
-_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
-def random_window(text: str, members: frozenset[str], least: float) -> bool:
-    """Whether some ``WINDOW`` consecutive characters, all ``members``, have at
+def random_window(text: str, members: frozenset[str], least: float, window: int = WINDOW) -> bool:
+    """Whether some ``window`` consecutive characters, all ``members``, have at
     least that entropy. With counts n the entropy is
-    log2(WINDOW) - sum(n * log2(n)) / WINDOW."""
-    most = (math.log2(WINDOW) - least) * WINDOW + 1e-9
+    log2(window) - sum(n * log2(n)) / window."""
+    most = (math.log2(window) - least) * window + 1e-9
     counts: dict[str, int] = {}
     total, start = 0.0, 0
     for i, c in enumerate(text):
@@ -59,13 +61,13 @@ def random_window(text: str, members: frozenset[str], least: float) -> bool:
         n = counts.get(c, 0)
         total += _TERM[n + 1] - _TERM[n]
         counts[c] = n + 1
-        if i - start == WINDOW:
+        if i - start == window:
             gone = text[start]
             n = counts[gone]
             total += _TERM[n - 1] - _TERM[n]
             counts[gone] = n - 1
             start += 1
-        if i - start == WINDOW - 1 and total <= most:
+        if i - start == window - 1 and total <= most:
             return True
     return False
 
@@ -86,7 +88,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         string = m.group()
         if any(start < m.end() and m.start() < end for start, end in known) or any(p.fullmatch(string) for p in ALLOWED):
             continue
-        if any(random_window(string, members, least) for _, members, least in CLASSES):
+        window = min(len(string), WINDOW)
+        if any(random_window(string, members, least[window - SHORTEST], window) for _, members, least in CLASSES):
             found.append((m.start(), len(KNOWN_FORMS), "entropy", m.end()))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
