@@ -26,11 +26,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.withColumn("_rules", line_labels.judge("text", field)).where("_rules.kept").drop("_rules")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Stored copy of ``docs`` with ``_row``, unique for each row, and
+    ``_order``, which depends on the row's content only."""
+    marked = docs.withColumn("_row", F.monotonically_increasing_id())
+    return settled(marked.withColumn("_order", F.xxhash64(*docs.columns)), "keyed")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles.
-    Rows that share an id are one document; rows without id go."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group that shares 80% of its five-word shingles,
+    that with the smallest id. Only texts decide: rows without id or with an
+    id that others have too are documents of their own."""
+    rows = _keyed(docs)
+    groups = near_duplicates(rows, id_column="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_order", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id", "_order").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +52,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of the sources takes it."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = _keyed(docs)
+    copies = mix_sources(rows, SOURCE_WEIGHTS, MIX_SHARE, id_column="_row", order_column="_order").where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,22 +109,24 @@ def copies_by_size(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame
     return rounded.select("key", "size", "n", "copies", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: int = 2, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: int = 2, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", order_column: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     One row per row of ``docs``: the id column, source, size (words of the
     whole text; 0 for a null one), source_size, target (both of its source, in
     words) and copies (0 to ``most``). A null source is a source of its own.
-    Repeated rows count each. The same input gives the same copies. A source
+    Repeated rows count each. The same input gives the same copies; which of
+    equally long documents get one more depends on ``order_column``, by default
+    the id. A source
     without words has the target 0. An empty table gives an empty result.
     """
     source = F.col(source_column)
     sizes = settled(docs.select(
-        F.col(id_column).alias("id"), source.alias("source"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("key"),
+        F.col(id_column).alias("id"), F.col(order_column or id_column).alias("order"), source.alias("source"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("key"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ), "sizes")
     plan = settled(copies_by_size(sizes, source_targets(sizes, weights, share, most), most), "copies")
-    ranked = numbered(sizes, ["key", "size"], ["id"])
+    ranked = numbered(sizes, ["key", "size"], ["order"])
     extra = (F.col("rank") < F.col("copies") % F.col("n")).cast("long")
     return ranked.join(plan, ["key", "size"]).select(
         F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size", "target",
