@@ -72,6 +72,17 @@ def random_window(text: str, members: frozenset[str], least: float, window: int
     return False
 
 
+def _uncovered(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of a span that none of the sorted ``known`` spans covers."""
+    for a, b in known:
+        if start < b and a < end:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a text, by start and then in the
     order of the kinds: assign, access, hex, entropy. Places count code
@@ -85,12 +96,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
                 found.append((m.start(), rank, kind, m.end()))
     known = sorted((start, end) for start, _, _, end in found)
     for m in CANDIDATE.finditer(text):
-        string = m.group()
-        if any(start < m.end() and m.start() < end for start, end in known) or any(p.fullmatch(string) for p in ALLOWED):
-            continue
-        window = min(len(string), WINDOW)
-        if any(random_window(string, members, least[window - SHORTEST], window) for _, members, least in CLASSES):
-            found.append((m.start(), len(KNOWN_FORMS), "entropy", m.end()))
+        for start, end in _uncovered(m.start(), m.end(), known):
+            string = text[start:end]
+            if len(string) < SHORTEST or any(p.fullmatch(string) for p in ALLOWED):
+                continue
+            window = min(len(string), WINDOW)
+            if any(random_window(string, members, least[window - SHORTEST], window) for _, members, least in CLASSES):
+                found.append((start, len(KNOWN_FORMS), "entropy", end))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
