@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 IP = r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
 CARD = r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])"
-PHONE = r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?![\p{L}\p{N}])"
+#: With a + the number of digits decides, however they are grouped.
+INTERNATIONAL = r"(?<![\p{L}\p{N}])\+(?:1(?:[ .()/-]{0,3}[0-9]){10}|[2-9](?:[ .()/-]{0,3}[0-9]){7,14})(?![\p{L}\p{N}])"
+NATIONAL = r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?![\p{L}\p{N}])"
+PHONE = f"{INTERNATIONAL}|{NATIONAL}"
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 HE = r"Mr|Herrn?|Monsieur|Señor|господин"
 SHE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|госпожа"
 NAME_WORD = r"\p{Lu}[\p{L}'’-]++"
@@ -159,7 +163,8 @@ def surrogate(found: Column, key: str, size: int = SYLLABLES) -> Column:
     # The country code stays; one number written with and without it keeps
     # one surrogate.
     def other_phone(digits: Column) -> Column:
-        kept = F.greatest(F.length(digits) - 10, F.lit(0))
+        country = F.length(F.regexp_extract(digits, COUNTRY, 0))
+        kept = F.when(found.startswith("+"), country).otherwise(F.greatest(F.length(digits) - 10, F.lit(0)))
         return F.concat(F.substr(digits, F.lit(1), kept), permuted_digits(key, "phone", F.substr(digits, kept + 1)))
 
     phone = _let(_let(_digits(found), other_phone), lambda digits: _written_like(found, digits))
@@ -183,10 +188,34 @@ def words_collide(entities: DataFrame, key: str, size: int) -> bool:
     return not spelled.groupBy("label", "surrogate").agg(F.count("*").alias("n")).where("n > 1").isEmpty()
 
 
+def _names(persons: Column, text: Column, key: str, size: int) -> Column:
+    """Words of the persons' names with their surrogates, and whether the word
+    alone stands for the person: not if the text also has it in lower case."""
+
+    def in_text(word: Column) -> Column:
+        return F.concat(F.lit(r"(?<![\p{L}\p{N}.@_-])"), F.lower(word), F.lit(r"(?![\p{L}\p{N}@_-]|\.\p{L})"))
+
+    def words(person: Column) -> Column:
+        own, other = F.split(person, " "), F.split(surrogate(person, key, size), " ")
+        pairs = F.arrays_zip(F.slice(own, 2, 2).alias("word"), F.slice(other, 2, 2).alias("surrogate"))
+        return F.transform(pairs, lambda p: F.struct(p["word"].alias("word"), p["surrogate"].alias("surrogate"), (~F.rlike(text, in_text(p["word"]))).alias("alone")))
+
+    return F.flatten(F.transform(F.array_distinct(persons), words))
+
+
+def _mentions(persons: Column, names: Column) -> Column:
+    """Pattern of all entities and of the names without a form of address."""
+    full = F.filter(F.transform(persons, lambda p: F.regexp_replace(p, r"^\S+ ", "")), lambda n: n.contains(" "))
+    single = F.transform(F.filter(names, lambda n: n["alone"]), lambda n: n["word"])
+    known = F.array_distinct(F.concat(full, single))
+    return F.when(F.size(known) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(known, "|"), F.lit(r")(?![\p{L}\p{N}])"))).otherwise(F.lit(ANY))
+
+
 def replace_pii(docs: DataFrame, key: str, text_column: str = "text", into: str = "n_entities") -> DataFrame:
     """The rows of ``docs`` with every entity in the text replaced, and
     ``into``, the number of replaced entities (0 for a null text, which stays
-    null). Texts without entities stay as they are. A column that is already
+    null). Names found behind a form of address are replaced wherever the same
+    text mentions them. Texts without entities stay as they are. A column that is already
     called ``into`` is replaced. The same key gives the same surrogates for as
     long as they need the same number of syllables.
     """
@@ -197,9 +226,23 @@ def replace_pii(docs: DataFrame, key: str, text_column: str = "text", into: str
     size = SYLLABLES
     while size < 10 and words_collide(entities, key, size):
         size += 1
-    between = F.split(text, ANY, -1)
-    surrogates = F.transform("_found", lambda x: surrogate(x, key, size))
-    replaced = F.array_join(F.zip_with("_between", surrogates, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    marked = docs.withColumn("_found", found)
-    split = marked.withColumn("_between", F.when(F.size("_found") > 0, between))
-    return split.withColumn(text_column, F.when(F.size("_found") > 0, replaced).otherwise(text)).withColumn(into, F.greatest(F.size(F.coalesce("_found", F.array())), F.lit(0)).cast("long")).drop("_found", "_between")
+    # Only texts with persons are searched again, for other mentions of them.
+    persons = F.filter("_found", lambda x: x.rlike(f"^(?:{PERSON})$"))
+    marked = docs.withColumn("_found", found).withColumn("_persons", persons)
+    some = F.size("_persons") > 0
+    named = marked.withColumn("_names", F.when(some, _names(F.col("_persons"), text, key, size)))
+    named = named.withColumn("_any", F.when(some, _mentions(F.col("_persons"), F.col("_names"))))
+    named = named.withColumn("_found", F.when(some, F.regexp_extract_all(text, F.col("_any"), F.lit(0))).otherwise(F.col("_found")))
+    between = F.when(some, F.split(text, F.col("_any"), -1)).otherwise(F.split(text, ANY, -1))
+    split = named.withColumn("_between", F.when(F.size("_found") > 0, between))
+
+    def other(x: Column) -> Column:
+        def word(w: Column) -> Column:
+            return F.filter("_names", lambda n: n["word"] == w)[0]["surrogate"]
+
+        mention = some & x.rlike(rf"^{NAME_WORD}(?: {NAME_WORD})?$") & F.forall(F.split(x, " "), lambda w: F.exists("_names", lambda n: n["word"] == w))
+        return F.when(mention, F.array_join(F.transform(F.split(x, " "), word), " ")).otherwise(surrogate(x, key, size))
+
+    replaced = F.array_join(F.zip_with("_between", F.transform("_found", other), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    counted = F.greatest(F.size(F.coalesce("_found", F.array())), F.lit(0)).cast("long")
+    return split.withColumn(text_column, F.when(F.size("_found") > 0, replaced).otherwise(text)).withColumn(into, counted).drop("_found", "_between", "_persons", "_names", "_any")
