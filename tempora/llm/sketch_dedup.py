@@ -8,7 +8,7 @@ shingles, and a document's sketch holds its smallest hashes.
    sketches, bring together documents whose sketches overlap. Two documents
    that are similar enough miss each other there about once in ten million.
 3. Members of a list are compared by the estimate of the Jaccard similarity
-   from the sketch of their union. The estimate has a margin of four standard
+   from the sketch of their union. The estimate has a margin of six standard
    deviations; what it connects is a candidate group.
 4. Within candidate groups the full shingle sets decide.
 
@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     pairs = F.transform(F.sequence(F.lit(1), F.least(F.size("sketch") - 1, F.lit(LOOKED_UP))), lambda i: F.struct(F.element_at("sketch", i).alias("low"), F.element_at("sketch", i + 1).alias("high")))
     postings = different.where(F.size("sketch") > 1).select("id", F.inline(pairs))
     lists = meeting_units(postings, ["low", "high"], "id", LIST_BLOCK).select("unit", "id").join(different, "id")
-    margin = 4 * math.sqrt(share * (1 - share) / RETAINED)
+    margin = 6 * math.sqrt(share * (1 - share) / RETAINED)
     candidates = smallest_reachable(_candidate_links(lists, share - margin))
     components = smallest_reachable(_confirmed_links(named, candidates.withColumnRenamed("node", "id"), width, percent))
 
