@@ -49,25 +49,26 @@ _UNUSUAL = re.compile("[^\t\n\r\x20-\x7e¡-ɏ‐-‧]")
 
 
 class ByteTokenizer:
-    """Token ids of a byte-level BPE vocabulary file. Special tokens written
-    in a text count as ordinary text."""
+    """Token ids of a byte-level BPE vocabulary file. A special token written
+    in a text keeps its own id."""
 
     def __init__(self, content: str):
         import tiktoken
         from tokenizers import Tokenizer
 
         self.exact = Tokenizer.from_str(content)
-        self.exact.encode_special_tokens = True
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         spec = json.loads(content)
         special = {t["content"] for t in spec.get("added_tokens", [])}
+        #: Texts that the faster library might split differently.
+        self.slow = re.compile("|".join([_UNUSUAL.pattern, *map(re.escape, sorted(special))]))
         ranks = {bytes(byte_of[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
-        if _UNUSUAL.search(text):
+        if self.slow.search(text):
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
