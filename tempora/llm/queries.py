@@ -5,6 +5,8 @@ Every function takes (spark, folder) and reads ``<folder>/<table>.parquet``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from tempora.llm.pii_surrogates import replace_pii
 from tempora.llm.repeated_passages import remove_repeated
 from tempora.llm.secret_scan import scan_secrets
 from tempora.llm.sequence_packing import pack_sequences
+from tempora.llm.shared_files import shared_folder
 from tempora.llm.sketch_dedup import near_duplicates
 from tempora.llm.source_mixture import mix_sources
+from tempora.llm.token_files import read_token_ids, write_token_ids
 
 #: Weights that the sources take in turn, and the words of the mix as a share
 #: of all words.
@@ -97,3 +101,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, whatever their labels."""
     return similar_vectors(table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back
+    from the coded files."""
+    path = f"{shared_folder(spark)}/token-ids-{uuid.uuid4().hex}"
+    write_token_ids(table(spark, folder, "documents"), path)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
