@@ -21,6 +21,7 @@ from tempora.llm.shared_files import shared_folder
 from tempora.llm.sketch_dedup import near_duplicates
 from tempora.llm.source_mixture import mix_sources
 from tempora.llm.token_files import read_token_ids, write_token_ids
+from tempora.llm.tokenizer_alignment import align_tokenizers
 
 #: Weights that the sources take in turn, and the words of the mix as a share
 #: of all words.
@@ -109,3 +110,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_folder(spark)}/token-ids-{uuid.uuid4().hex}"
     write_token_ids(table(spark, folder, "documents"), path)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Corresponding tokens of two public tokenizers in every document."""
+    return align_tokenizers(table(spark, folder, "documents"))
