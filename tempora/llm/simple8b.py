@@ -21,15 +21,15 @@ def encode_frame(values: np.ndarray) -> np.ndarray:
     n = len(values)
     padded = np.zeros(n + int(COUNTS[0]), dtype=np.uint64)
     padded[:n] = values
-    place = np.arange(len(padded))
+    place = np.arange(n)
     selector = np.full(n, len(COUNTS) - 1)
     for s in range(len(COUNTS) - 2, -1, -1):
-        if BITS[s] == BITS[s + 1]:
-            too_large = blocked
-        else:
-            blocked = np.where(padded >> np.uint64(BITS[s]) > 0, place, len(padded))
-            too_large = blocked = np.minimum.accumulate(blocked[::-1])[::-1]
-        selector[too_large[:n] - place[:n] >= COUNTS[s]] = s
+        too_large = np.append(np.flatnonzero(padded >> np.uint64(BITS[s])), len(padded))
+        runs = np.diff(too_large, prepend=-1)
+        # Where no run is long enough, as with most selectors of small values,
+        # there is nothing to choose.
+        if max(runs[:-1].max(initial=0), n - too_large[-1] + runs[-1]) > COUNTS[s]:
+            selector[np.repeat(too_large, runs)[:n] - place >= COUNTS[s]] = s
     steps, starts, at = COUNTS[selector].tolist(), [], 0
     while at < n:
         starts.append(at)

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,55 +21,47 @@ from pyspark.sql import functions as F
 
 from tempora.llm import simple8b
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words of these characters are split here as the tokenizer splits them.
-PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
-WORDS_HELD = 300_000
+WORD_END = "</w>"
+#: Texts of these characters alone are split here as the tokenizer splits them.
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+#: What stands alone in lower-case plain text besides runs of letters.
+ALONE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\[-`{-~]+|[\t-\r]+")
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 18
-TEXT_AT_ONCE = 1 << 20
+
+
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class WordTokenizer:
-    """Token ids of a vocabulary with word ends, for which no token crosses a
-    blank. Words seen before are looked up."""
+    """Token ids of a vocabulary file with word ends, which drops white space.
+    A special token written in a text keeps its own id.
+
+    Plain texts take a faster library without word ends. There a blank after
+    each word stands for its end, and tokens that end a word end with a blank.
+    """
 
     def __init__(self, content: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(content)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: set[str]) -> None:
-        """Look-up entries for new words, with one call for all new pieces."""
-        split = {}
-        for word in words:
-            if PLAIN.fullmatch(word) and not any(s in word for s in self.special):
-                split[word] = PIECE.findall(word.lower())
-            else:
-                self.words[word] = tuple(self._ids(word))
-        new = list({p for pieces in split.values() for p in pieces if p not in self.pieces})
-        ids = self._ids(" ".join(new))
-        cuts = np.flatnonzero(self.ends[ids]) + 1 if ids else []
-        self.pieces |= {p: tuple(ids[a:b]) for p, a, b in zip(new, [0, *cuts], cuts, strict=False)}
-        self.words |= {word: tuple(chain.from_iterable(self.pieces[p] for p in pieces)) for word, pieces in split.items()}
-
-    def batch(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Token ids of every text."""
-        split = [WORD.findall(text) for text in texts]
-        if len(self.words) > WORDS_HELD:
-            self.words, self.pieces = {}, {}
-        self._learn({word for words in split for word in words if word not in self.words})
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype="<u4") for words in split]
+        self.exact = Tokenizer.from_str(content)
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.exact.get_added_tokens_decoder().values()) or "(?!)")
+        byte_of = byte_characters()
+        vocabulary = self.exact.get_vocab(with_added_tokens=False)
+        ranks = {bytes(byte_of[c] for c in word.removesuffix(WORD_END)) + b" " * word.endswith(WORD_END): i for word, i in vocabulary.items()}
+        self.fast = tiktoken.Encoding("word-bpe", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if PLAIN.fullmatch(text) and not self.special.search(text):
+            found = self.fast.encode_ordinary(ALONE.sub(r" \g<0> ", text.lower()) + " ")
+        else:
+            found = self.exact.encode(text, add_special_tokens=False).ids
+        return np.array(found, dtype="<u4")
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -105,17 +96,14 @@ def _blocks(tokenizer: WordTokenizer, batches: Iterator[pd.DataFrame], end_id: i
     """Ids and token ids of the documents of one block after the other."""
     ids, parts, size = [], [], 0
     for batch in batches:
-        texts = batch["text"].fillna("").tolist()
-        cuts = np.searchsorted(np.cumsum([len(t) for t in texts]), np.arange(TEXT_AT_ONCE, sum(map(len, texts)), TEXT_AT_ONCE)) + 1
-        keys = batch["id"].astype(object).where(batch["id"].notna(), None).tolist()
-        for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True):
-            for key, found in zip(keys[a:b], tokenizer.batch(texts[a:b]), strict=True):
-                ids.append(key)
-                parts.append(np.append(found, np.uint32(end_id)))
-                size += len(parts[-1])
-                if size >= BLOCK_IDS:
-                    yield ids, parts
-                    ids, parts, size = [], [], 0
+        keys = batch["id"].astype(object).where(batch["id"].notna(), None)
+        for key, text in zip(keys, batch["text"], strict=True):
+            ids.append(key)
+            parts.append(np.append(tokenizer.ids(text or ""), np.uint32(end_id)))
+            size += len(parts[-1])
+            if size >= BLOCK_IDS:
+                yield ids, parts
+                ids, parts, size = [], [], 0
     if ids:
         yield ids, parts
 

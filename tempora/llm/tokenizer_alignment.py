@@ -35,9 +35,9 @@ from tempora.llm.shared_files import settled
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Longer documents are dealt to several tasks, a range of so many characters each.
 RANGE = 1 << 20
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 1 << 18
 #: A block of documents is closed once it has so many characters.
-BLOCK_TEXT = 1 << 22
+BLOCK_TEXT = 1 << 21
 #: Fragments that one task joins at a time.
 FAN_IN = 8
 #: Links in a group from which on its equal ids are counted before they meet.
