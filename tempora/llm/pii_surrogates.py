@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IP = r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
 CARD = r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])"
 #: With a + the number of digits decides, however they are grouped.
@@ -45,6 +45,7 @@ ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 LATIN = ["".join((c, v)) for c in "bdfgklmnprstvz" for v in "aeiou"][:64]
 CYRILLIC = ["".join((c, v)) for c in "бвгдзклмнпрстф" for v in "аеиоу"][:64]
 SYLLABLES = 6
+MOST_SYLLABLES = 10
 ROUNDS = 4
 
 
@@ -224,8 +225,10 @@ def replace_pii(docs: DataFrame, key: str, text_column: str = "text", into: str
     worded = F.filter(found, lambda x: ~x.rlike("^[0-9+(]") | x.contains("@"))
     entities = docs.select(F.explode(worded).alias("found")).distinct()
     size = SYLLABLES
-    while size < 10 and words_collide(entities, key, size):
+    while words_collide(entities, key, size):
         size += 1
+        if size > MOST_SYLLABLES:
+            raise ValueError("different entities would share a surrogate; choose another key")
     # Only texts with persons are searched again, for other mentions of them.
     persons = F.filter("_found", lambda x: x.rlike(f"^(?:{PERSON})$"))
     marked = docs.withColumn("_found", found).withColumn("_persons", persons)
