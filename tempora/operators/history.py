@@ -29,6 +29,15 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+def last_loaded(chunked_log: DataFrame, keys: Sequence[str], version: str = "version", loaded: str = "loaded_at") -> DataFrame:
+    """One row for each version of an entity: the one loaded last. Ties are
+    settled by all other columns, so every use of the result keeps the same row."""
+    same = [*keys, CHUNK, version]
+    others = sorted(c for c in chunked_log.columns if c not in (*same, loaded))
+    latest = Window.partitionBy(*same).orderBy(*[F.desc(c) for c in (loaded, *others)])
+    return chunked_log.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n")
+
+
 def interval_bounds(
     version: str | Column,
     created: str | Column,

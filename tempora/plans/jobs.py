@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tempora.functions.columns import day_at, days_between
 from tempora.operators.spells import daily_distinct_counts, merge_runs
-from tempora.plans import audit, career, profile, status
+from tempora.plans import audit, career, profile, status, user_history
+from tempora.sources.committed import Commit, CommittedTable
 from tempora.sources.tables import HistoryTables
 
 # Default day of the point-in-time profile view.
@@ -277,3 +278,42 @@ def monthly_status_users_approx(
         )
     per_user = months.select("month", "region", "status", "user_guid").distinct()
     return per_user.groupBy("month", "region", "status").agg(F.count(F.lit(1)).cast("double").alias("users"))
+
+
+# --- profile, career and status together -----------------------------------
+
+
+def _user_stretches(spark: SparkSession, root: str, as_of, days: DataFrame | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return user_history.user_stretches(
+        t.profile_history, t.user_accounts, t.speciality, t.occupation, t.study_objective, t.exam, as_of, days
+    )
+
+
+def user_history_daily(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """One row per known user and day with profile, inferred career stage and
+    study status, for joining other data by user and date."""
+    return user_history.user_history_daily(_user_stretches(spark, root, as_of))
+
+
+def write_user_history_daily(spark: SparkSession, root: str, path: str, as_of: dt.date | str | None = None) -> Commit:
+    """Replace the table at ``path``, partitioned by date, in one step."""
+    return CommittedTable(spark, path).replace(user_history_daily(spark, root, as_of), partition_by=("date",))
+
+
+def last_login_profiles(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Profile and study status of every account on the day of its last
+    sign-in; null for accounts that never signed in or had no profile then."""
+    accounts = _tables(spark, root).user_accounts
+    columns = ("study_objective", "stage", "profession", "speciality", "occupation_name", "status", "user_semester")
+    found = _user_stretches(spark, root, as_of, user_history.last_login_days(accounts))
+    signed_in = found.select("days.region", "days.user_id", "days.last_login", *columns)
+    never = accounts.where("last_login IS NULL").select("region", F.col("id").alias("user_id"), "last_login")
+    return signed_in.unionByName(never, allowMissingColumns=True)
+
+
+def status_transitions(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Users per month, region and pair of study statuses at the ends of the
+    month before and of this month."""
+    t = _tables(spark, root)
+    return user_history.status_transitions(t.profile_history, t.user_accounts, t.exam, as_of)

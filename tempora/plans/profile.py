@@ -102,7 +102,11 @@ def profile_intervals(
     Reversed and null-start intervals are kept.
     """
     log = exclude_ids(history.select(*PROFILE_ORDER, "region", "user_id"), "user_id", excluded_ids)
-    log = chunked(log, KEYS, "version", chunk_size)
+    return intervals_from(chunked(log, KEYS, "version", chunk_size), user_accounts, as_of, columns)
+
+
+def intervals_from(log: DataFrame, user_accounts: DataFrame, as_of: dt.date | str | None, columns: Sequence[str] = INTERVAL_COLUMNS) -> DataFrame:
+    """``profile_intervals`` of a log that is already partitioned by chunks."""
     linked = versions_with_successor(log, KEYS, PROFILE_ORDER, ["updated_at"], gate=account_keys(user_accounts))
     start, end = interval_bounds("version", "created_at", "updated_at", F.col("_next.updated_at"), as_of)
     return linked.withColumns({"start_date": start, "end_date": end}).select(*columns)

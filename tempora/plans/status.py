@@ -137,8 +137,13 @@ def status_intervals(
     history: DataFrame, as_of: dt.date | str | None, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
     """Validity interval of every real study-status change."""
-    kept = _changes_chunked(history, chunk_size)
-    linked = neighbours(kept, KEYS, STATUS_ORDER, lead=["updated_at"])
+    return intervals_from(_changes_chunked(history, chunk_size), as_of)
+
+
+def intervals_from(changes: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Validity interval of every row of a log without no-op edits, still
+    partitioned by chunks."""
+    linked = neighbours(changes, KEYS, STATUS_ORDER, lead=["updated_at"])
     start, end = interval_bounds("version", "created_at", "updated_at", F.col("_next.updated_at"), as_of)
     return linked.withColumns({"start_date": start, "end_date": end}).select(*INTERVAL_COLUMNS)
 

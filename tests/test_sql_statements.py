@@ -11,9 +11,6 @@ from tempora.plans.sqltext import load_sql, sql_names
 from tests.compare import compare, connect
 
 PARAMS = {"as_of": "2026-12-31", "day": "2020-06-30"}
-# Jobs that stop with an error on the odd tables, as their rules require: a
-# version tied with a resident-year anchor names an occupation without " t".
-FAILS_ON_ODD = {"career_origins"}
 
 
 def run(name, spark, root):
@@ -43,13 +40,15 @@ def test_small_tables(spark, small, small_con, name, tmp_path):
     assert r["only_spark"] == 0 and r["only_sql"] == 0, r
 
 
-@pytest.mark.parametrize("name", sorted(set(sql_names()) - FAILS_ON_ODD - {"profile_daily"}))
+@pytest.mark.parametrize("name", sorted(set(sql_names()) - {"profile_daily"}))
 def test_odd_tables(spark, odd, odd_con, name, tmp_path):
     r = compare(run(name, spark, odd), load_sql(name, **PARAMS), odd_con, str(tmp_path))
     assert r["only_spark"] == 0 and r["only_sql"] == 0, r
 
 
 def test_ambiguous_tie_fails_on_odd(spark, odd):
+    """A version tied with a resident-year anchor there names an occupation
+    without " t"."""
     with pytest.raises(Exception, match="no piece 1"):
         jobs.career_origins(spark, odd).collect()
 
