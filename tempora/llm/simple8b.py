@@ -14,6 +14,8 @@ import numpy as np
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 FRAME = 8192
+#: Values from which on the selectors after the first are too narrow.
+LIMITS = np.array([1 << int(b) for b in BITS[1:-1]], dtype=np.uint64)
 
 
 def encode_frame(values: np.ndarray) -> np.ndarray:
@@ -21,13 +23,15 @@ def encode_frame(values: np.ndarray) -> np.ndarray:
     n = len(values)
     padded = np.zeros(n + int(COUNTS[0]), dtype=np.uint64)
     padded[:n] = values
+    # The last selector, so the fewest in a word, that leaves room for a value.
+    fits = (np.searchsorted(LIMITS, values, side="right") + 1).astype(np.int8)
     place = np.arange(n)
     selector = np.full(n, len(COUNTS) - 1)
-    for s in range(len(COUNTS) - 2, -1, -1):
-        too_large = np.append(np.flatnonzero(padded >> np.uint64(BITS[s])), len(padded))
+    least = int(fits.min())
+    for s in range(len(COUNTS) - 2, least - 1 if least > 1 else -1, -1):
+        too_large = np.append(np.flatnonzero(fits > max(s, 1)), len(padded))
         runs = np.diff(too_large, prepend=-1)
-        # Where no run is long enough, as with most selectors of small values,
-        # there is nothing to choose.
+        # Where no run is long enough, there is nothing to choose.
         if max(runs[:-1].max(initial=0), n - too_large[-1] + runs[-1]) > COUNTS[s]:
             selector[np.repeat(too_large, runs)[:n] - place >= COUNTS[s]] = s
     steps, starts, at = COUNTS[selector].tolist(), [], 0

@@ -24,8 +24,10 @@ from tempora.llm import simple8b
 WORD_END = "</w>"
 #: Texts of these characters alone are split here as the tokenizer splits them.
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
-#: What stands alone in lower-case plain text besides runs of letters.
-ALONE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\[-`{-~]+|[\t-\r]+")
+#: What stands alone in lower-case plain text besides runs of letters: digits,
+#: short forms such as 's, and runs of other characters.
+ALONE = re.compile(r"[!-/:-@\[-`{-~](?:(?<=')(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~]*)|[0-9]")
+BREAKS = re.compile(r"[\t-\r]")
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 18
 
@@ -58,7 +60,7 @@ class WordTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         if PLAIN.fullmatch(text) and not self.special.search(text):
-            found = self.fast.encode_ordinary(ALONE.sub(r" \g<0> ", text.lower()) + " ")
+            found = self.fast.encode_ordinary(ALONE.sub(r" \g<0> ", BREAKS.sub(" ", text.lower())) + " ")
         else:
             found = self.exact.encode(text, add_special_tokens=False).ids
         return np.array(found, dtype="<u4")
