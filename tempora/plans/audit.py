@@ -7,6 +7,7 @@ shuffle; the per-user sequence work reuses the chunked neighbour lookup.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +114,10 @@ def history_checks(
     dims: dict[str, DataFrame],
     as_of: dt.date | str | None,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Counts of change-log rows failing each data-quality check.
+    """Counts of change-log rows failing each data-quality check, in all or for
+    each combination of the key columns ``by``.
 
     The log is partitioned and folded to distinct rows with copy counts once;
     every check sums these counts within that partitioning. Only the latest
@@ -141,7 +144,7 @@ def history_checks(
     def unknown(column: str) -> F.Column:
         return F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()
 
-    row_checks = flags.agg(
+    row_checks = flags.groupBy(*by).agg(
         count_if(F.col("updated_at").isNull()).alias("null_updated_at"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"),
         count_if(F.col("updated_at") < F.col("_prior_max")).alias("out_of_order"),
@@ -153,18 +156,23 @@ def history_checks(
     )
     names = [n for n in CHECKS if n not in ("conflicting_key", "no_account")]
     stacked = row_checks.select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("rows")) for n in names]))
+        *by, F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("rows")) for n in names]))
     )
 
     per_key = rows.groupBy(*KEYS, CHUNK, "version").agg(F.count(F.lit(1)).alias("_distinct"), F.sum(COPIES).alias("_rows"))
-    conflicting = per_key.agg(
+    conflicting = per_key.groupBy(*by).agg(
         F.lit("conflicting_key").alias("check"),
         F.coalesce(F.sum(F.when(F.col("_distinct") > 1, F.col("_rows")).otherwise(0)), F.lit(0)).cast("long").alias("rows"),
     )
     per_chunk = rows.groupBy(*KEYS, CHUNK).agg(F.sum(COPIES).alias("_rows"))
     # An anti join would move below the shuffle and keep it from being shared.
     accounts = user_accounts.select("region", F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
-    missing = per_chunk.join(accounts, list(KEYS), "left").where(F.col("_known").isNull()).agg(
+    missing = per_chunk.join(accounts, list(KEYS), "left").where(F.col("_known").isNull()).groupBy(*by).agg(
         F.lit("no_account").alias("check"), F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows")
     )
     return stacked.unionByName(conflicting).unionByName(missing)
+
+
+def history_checks_by_user(history: DataFrame, user_accounts: DataFrame, dims: dict[str, DataFrame], as_of: dt.date | str | None) -> DataFrame:
+    """``history_checks`` of each user; checks that a user passes have no row."""
+    return history_checks(history, user_accounts, dims, as_of, by=KEYS).where("rows > 0").select(*KEYS, "check", "rows")

@@ -159,6 +159,13 @@ def history_checks(spark: SparkSession, root: str, as_of: dt.date | str | None =
     return audit.history_checks(t.profile_history, t.user_accounts, _dims(t), as_of)
 
 
+def history_checks_by_user(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Rows of each user that fail a check, to find the accounts that distort
+    the daily histories."""
+    t = _tables(spark, root)
+    return audit.history_checks_by_user(t.profile_history, t.user_accounts, _dims(t), as_of)
+
+
 # --- status family --------------------------------------------------------
 
 

@@ -26,6 +26,9 @@ from tempora.operators.sequence import DEFAULT_CHUNK_SIZE, chunked
 
 KEYS = ("region", "user_id")
 
+# End of open versions while intervals without one are computed.
+OPEN = dt.date(9999, 12, 31)
+
 # Internal test accounts that exist in several regions; they are left out of
 # the profile histories.
 EXCLUDED_USER_IDS = (23560, 107297, 125100)
@@ -112,6 +115,12 @@ def intervals_from(log: DataFrame, user_accounts: DataFrame, as_of: dt.date | st
     return linked.withColumns({"start_date": start, "end_date": end}).select(*columns)
 
 
+def open_intervals(history: DataFrame, user_accounts: DataFrame) -> DataFrame:
+    """Profile intervals whose open versions have no end date, so that a later
+    day alone changes none of them."""
+    return profile_intervals(history, user_accounts, OPEN).withColumn("end_date", F.nullif("end_date", F.lit(OPEN)))
+
+
 def labelled_intervals(
     history: DataFrame,
     user_accounts: DataFrame,

@@ -36,8 +36,6 @@ KEYS = ["region", "user_id"]
 LOG = "log"
 OUT = "out"
 DEFAULT_BUCKETS = 64
-# End of open versions while intervals are computed.
-OPEN = dt.date(9999, 12, 31)
 
 
 def _upsert(
@@ -104,12 +102,6 @@ def _start(
     return writer.start()
 
 
-def open_intervals(log: DataFrame, user_accounts: DataFrame) -> DataFrame:
-    """Profile intervals whose open versions have no end date."""
-    intervals = profile.profile_intervals(log, user_accounts, OPEN)
-    return intervals.withColumn("end_date", F.nullif("end_date", F.lit(OPEN)))
-
-
 def stream_profile_intervals(
     spark: SparkSession,
     source: str,
@@ -125,7 +117,7 @@ def stream_profile_intervals(
     columns = [f.name for f in PROFILE_HISTORY.fields]
 
     def derive(log: DataFrame) -> DataFrame:
-        return open_intervals(log, user_accounts)
+        return profile.open_intervals(log, user_accounts)
 
     apply = _upsert(spark, table_path, buckets, columns, derive, _id_of(spark, checkpoint))
     return _start(spark, source, checkpoint, apply, max_files_per_trigger, available_now)

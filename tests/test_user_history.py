@@ -92,6 +92,13 @@ def test_status_transitions(spark, root, daily):
     assert same(jobs.status_transitions(spark, root, as_of=AS_OF), wanted)
 
 
+def test_checks_of_users_add_up(spark, root):
+    by_user = jobs.history_checks_by_user(spark, root, as_of=AS_OF)
+    found = {r["check"]: r["n"] for r in by_user.groupBy("check").agg(F.sum("rows").alias("n")).collect()}
+    assert found == {r["check"]: r["rows"] for r in jobs.history_checks(spark, root, as_of=AS_OF).collect() if r["rows"]}
+    assert by_user.where("rows = 0").isEmpty() and by_user.count() == by_user.select("region", "user_id", "check").distinct().count()
+
+
 def test_small_history(spark, tmp_path):
     """Made up: version 2 was saved before version 1 and version 3 came twice."""
     rows = [
