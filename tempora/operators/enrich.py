@@ -7,6 +7,7 @@ is broadcast is left to Spark's limits on its size in bytes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,16 @@ def attach_dimension(
 ) -> DataFrame:
     """Left-join ``dim`` on ``on`` (df column -> dim column) and add the
     ``take`` columns (output name -> dim column). No match gives nulls; the
-    dimension key must be unique."""
-    right = dim.select(*[F.col(d).alias(c) for c, d in on.items()], *[F.col(d).alias(o) for o, d in take.items()])
-    return df.join(right, list(on), "left")
+    dimension key must be unique.
+
+    Rows without an id match nothing. Where the join shuffles, they are spread
+    by their other columns instead of all going to one task."""
+    without = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on])
+    spread = F.when(without, F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
+    # Always 0, but not a constant: the optimizer would drop that from the join's keys.
+    zero = F.pmod(F.xxhash64(*on.values()), F.lit(1).cast("long")).alias("_spread")
+    right = dim.select(*[F.col(d).alias(c) for c, d in on.items()], *[F.col(d).alias(o) for o, d in take.items()], zero)
+    return df.withColumn("_spread", spread).join(right, [*on, "_spread"], "left").drop("_spread")
 
 
 def profile_labels(df: DataFrame, speciality: DataFrame, occupation: DataFrame, study_objective: DataFrame) -> DataFrame:

@@ -30,6 +30,16 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 DEFAULT_CHUNK_SIZE = 4096
+PARTITION_BYTES = 64 << 20
+# Larger estimates stand for an unknown size.
+UNKNOWN_BYTES = 1 << 55
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``; 0 where it has none, as for
+    results without files behind them."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < UNKNOWN_BYTES else 0
 
 
 def chunked(
@@ -41,15 +51,16 @@ def chunked(
 ) -> DataFrame:
     """Tag rows with their version chunk and hash-partition on keys + chunk.
 
-    The partition count is fixed (default: the session's
-    ``spark.sql.shuffle.partitions``) rather than left to adaptive
-    coalescing: the rows are small here but later fan out into one row per
-    day, and the partitioning carries through to that generator.
+    The partition count is fixed rather than left to adaptive coalescing: the
+    rows are small here but later fan out into one row per day, and the
+    partitioning carries through to that generator. By default it is the
+    session's ``spark.sql.shuffle.partitions``, or more for a log so large that
+    a partition would read over ``PARTITION_BYTES`` of it.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive")
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), input_bytes(df) // PARTITION_BYTES)
     # Non-decreasing in version and never null (a null version sorts first,
     # as in the windows), so joins on the chunk need no null filters.
     chunk = F.coalesce(F.expr(f"`{version}` div {int(chunk_size)}"), F.lit(-1).cast("long"))
@@ -105,9 +116,9 @@ def neighbours(
         out = out.withColumn("_prev_in", F.lag(_payload(lag)).over(w))
     if lead:
         out = out.withColumn("_next_in", F.lead(_payload(lead)).over(w))
-    # Hash the small summary into the rows' partitions: the rows never move,
-    # and the join cannot turn them into the broadcast side.
-    out = out.join(summary.hint("shuffle_hash"), part, "inner")
+    # The rows are partitioned and sorted for this join already, so only the
+    # small summary moves, and neither side has to fit into memory.
+    out = out.join(summary.hint("merge"), part, "inner")
     drop = []
     if lag:
         out = out.withColumn("_prev", F.coalesce("_prev_in", "_prev_chunk"))
@@ -131,5 +142,5 @@ def prior_max(df: DataFrame, keys: Sequence[str], version: str, value: str) -> D
     summary = df.groupBy(*part).agg(F.max(value).alias("_chunk_max"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*part, F.max("_chunk_max").over(before).alias("_before"))
-    out = df.withColumn("_within", F.max(value).over(within)).join(summary.hint("shuffle_hash"), part, "inner")
+    out = df.withColumn("_within", F.max(value).over(within)).join(summary.hint("merge"), part, "inner")
     return out.withColumn("_prior_max", F.greatest("_within", "_before")).drop("_within", "_before")
