@@ -7,6 +7,7 @@ the session's checkpoint folder, whose owner decides how long to keep them.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir``; where none is set (a single machine), a new
-    temporary folder."""
+    """``spark.checkpoint.dir``; where none is set, a new temporary folder on a
+    single machine and an error on a cluster, whose machines could not share it."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tempora-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
