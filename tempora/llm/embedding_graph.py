@@ -1,5 +1,7 @@
 """Near-duplicate vectors, found in a flat neighbour graph.
 
+Equal vectors are one node of the graph, weighted by their number.
+
 1. Vectors are assigned to the shards of their nearest centres, several each,
    so that the shards overlap.
 2. In each shard every vector gets a neighbour list, pruned from all members:
@@ -9,13 +11,14 @@
    from its own place, and widens the search for as long as it finds vectors
    within the range. Their cosine, in double precision, confirms the links.
 
-A shard that is too large, for instance because of one group of copies, is
+A shard that is too large, for instance because of one group of near copies, is
 split into blocks that meet in pairs. Links are counted where they are found
 and only those that connect are written, so rows grow with the vectors.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from collections.abc import Iterator
 
@@ -36,24 +39,34 @@ MOST_CENTRES = 2000
 #: Most neighbours outside the range that a vector chooses.
 NEIGHBOURS = 32
 BEAM = 4
+#: Vectors with more than this share of all rows as copies are looked up in a
+#: broadcast table, which so has fewer than 1000 rows.
+COMMON = 1 / 1000
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``vector`` of length 1; without unusable vectors."""
+    """``id``, ``vector`` of length 1 and its ``digest``, which equal vectors
+    share; without unusable vectors."""
 
     def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, rows = [], []
+            ids, rows, digests = [], [], []
             for i, raw in zip(batch["id"], batch["vector"], strict=True):
                 x = np.array([] if raw is None else raw, dtype=np.float64)
                 size = np.abs(x).max() if len(x) and np.isfinite(x).all() else 0.0
                 if size > 0:
                     x = x / size
                     ids.append(i)
-                    rows.append(x / np.sqrt(x @ x))
-            yield pd.DataFrame({"id": ids, "vector": rows})
+                    rows.append(x / np.sqrt(x @ x) + 0.0)  # no negative zeros
+                    digests.append(hashlib.blake2b(rows[-1].tobytes(), digest_size=16).digest())
+            yield pd.DataFrame({"id": ids, "vector": rows, "digest": digests})
+
+    return vectors.mapInPandas(scale, "id long, vector array<double>, digest binary")
+
 
-    return vectors.mapInPandas(scale, "id long, vector array<double>")
+def _equally_long(vectors: DataFrame, size: int) -> DataFrame:
+    """``vectors`` with zeros after those shorter than ``size``."""
+    return vectors.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("vector"))))
 
 
 def centres(sample: np.ndarray, n: int) -> np.ndarray:
@@ -147,6 +160,7 @@ def _links(least: float):
                 place = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
                 lists.append(place[ids[place] == own])
             medoid = int((x @ x.mean(axis=0)).argmax())
+            copies = unit["copies"][order]
             here, n, found = unit["shard"][0], np.zeros(len(ids), dtype=np.int64), []
             for i in range(len(ids)):
                 own = search(x, lists, [i, medoid], x[i], least)
@@ -155,7 +169,7 @@ def _links(least: float):
                 if len(own):
                     # Two vectors may meet in several shards and units; one counts.
                     common = np.where((shards[own][:, :, None] == shards[i]).any(axis=2), shards[own], np.iinfo(np.int32).max).min(axis=1)
-                    n[i] = ((common == here) & ((block[own] != block[i]) | first[i])).sum()
+                    n[i] = copies[own[(common == here) & ((block[own] != block[i]) | first[i])]].sum()
             linked = np.flatnonzero([len(own) > 0 for own in found])
             lowest = _lowest(found)[linked]
             # A search may find a link that the search from the other end misses.
@@ -186,16 +200,20 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "v
     (other vectors linked directly), component_id (smallest id that can be
     reached by links, itself included) and kept (whether the vector is that
     one). Vectors that are null, empty, zero or hold a null or non-finite
-    component are linked with nothing. All usable vectors must be equally
-    long. Repeated rows with one id count as one vector (the first of them in
+    component are linked with nothing. Shorter vectors count as if zeros
+    followed up to the longest one's length. Repeated rows with one id count as one vector (the first of them in
     order). A null id has no links and is kept. An empty table gives an empty
     result.
     """
     named = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    ready = settled(_unit_vectors(named.where("id is not null")).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
-    rows = ready.count()
-    sample = ready.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
-    components = links = None
+    usable = _unit_vectors(named.where("id is not null")).groupBy("id").agg(F.min(F.struct("vector", "digest")).alias("own"))
+    ready = settled(usable.select("id", "own.*"), "vectors")
+    folded = ready.groupBy("digest").agg(F.min(F.struct("id", "vector")).alias("first"), F.count("*").alias("copies"))
+    nodes = settled(folded.select("digest", "first.*", "copies"), "nodes")
+    rows, usable_rows, longest, shortest = nodes.agg(F.count("*"), F.sum("copies"), F.max(F.size("vector")), F.min(F.size("vector"))).first()
+    if longest != shortest:
+        nodes = _equally_long(nodes, longest)
+    sample = nodes.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
     if sample:
         middle = centres(np.array([r["vector"] for r in sample]), min(MOST_CENTRES, rows * SHARDS_EACH // (2 * BLOCK) + 1))
         each = min(SHARDS_EACH, len(middle))
@@ -206,7 +224,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "v
                 close = np.argpartition(-(np.stack(batch) @ middle.T), each - 1, axis=1)[:, :each] if len(batch) else []
                 yield pd.Series([np.sort(own).astype(np.int32) for own in close], dtype=object)
 
-        assigned = settled(ready.withColumn("shards", nearest("vector")), "shards")
+        assigned = settled(nodes.select("id", "vector", "copies", nearest("vector").alias("shards")), "shards")
         members = assigned.select("id", F.explode("shards").alias("shard"))
         units = settled(meeting_units(members, ["shard"], "id", BLOCK), "units")
 
@@ -219,7 +237,12 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "v
         found = settled(searched, "links")
         links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
         components = smallest_reachable(found).withColumnRenamed("node", "id")
-        named = named.select("id").join(links, "id", "left").join(components, "id", "left")
+        linked = nodes.select("id", "digest", "copies").join(links, "id", "left").join(components, "id", "left")
+        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+        outcome = settled(linked.select("digest", n_links.alias("n_links"), F.coalesce("component", "id").alias("component"), (F.col("copies") > usable_rows * COMMON).alias("common")), "nodes")
+        common, own = F.broadcast(outcome.where("common")), ready.select("id", "digest")
+        rare = own.join(common, "digest", "left_anti").join(outcome.where("not common"), "digest")
+        named = named.select("id").join(own.join(common, "digest").unionByName(rare), "id", "left")
     else:
         named = named.select("id", F.lit(None).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component"))
     component = F.coalesce("component", "id")
@@ -232,6 +255,8 @@ def audit_recall(vectors: DataFrame, result: DataFrame, queries: int = 200, leas
     with all vectors; 1 if they have none."""
     named = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).where("id is not null")
     ready = _unit_vectors(named)
+    longest = ready.agg(F.max(F.size("vector"))).first()[0]
+    ready = _equally_long(ready, longest or 0)
     asked = ready.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).collect()
     if not asked:
         return 1.0

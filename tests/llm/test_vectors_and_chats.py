@@ -3,7 +3,7 @@
 import numpy as np
 
 from tempora.llm.chat_snapshots import format_chats
-from tempora.llm.embedding_graph import audit_recall, pruned_neighbours, search, similar_vectors
+from tempora.llm.embedding_graph import BLOCK, SHARDS_EACH, audit_recall, pruned_neighbours, search, similar_vectors
 
 
 def test_vector_links(spark):
@@ -36,6 +36,30 @@ def test_links_between_large_groups(spark):
         assert all(got[i]["n_links"] == 199 and got[i]["component_id"] == 0 for i in range(200))
 
 
+def test_equal_vectors_are_one_node(spark):
+    """A hundred thousand copies of one vector, beside others."""
+    rows = spark.range(100_000).selectExpr("id as vec_id", "array(3D, 4D, 0D) as embedding")
+    near, far = (200_000, [3.0, 4.1, -0.0]), (200_001, [0.0, 0.0, 2.0])
+    shorter = (200_002, [6.0, 8.0])
+    both = rows.unionByName(spark.createDataFrame([near, far, shorter], rows.schema))
+    got = similar_vectors(both).groupBy("n_links", "component_id", "kept").count().collect()
+    assert sorted(tuple(r) for r in got) == [(0, 200_001, True, 1), (100_001, 0, False, 100_001), (100_001, 0, True, 1)]
+
+
+def test_recall_over_many_overlapping_shards(spark):
+    """Enough vectors for more than ten centres; each group is spread widely
+    enough to reach over the borders of shards."""
+    r = np.random.default_rng(21)
+    middles = r.normal(size=(700, 24))
+    x = np.vstack([m + 0.19 * r.normal(size=(9, 24)) for m in middles])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert len(x) * SHARDS_EACH // (2 * BLOCK) + 1 > 10
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    links = (x @ x.T >= 0.95).sum(axis=1) - 1
+    found = np.array([row["n_links"] for row in similar_vectors(df).orderBy("vec_id").collect()])
+    assert links.sum() > 5000 and (found <= links).all() and found.sum() >= 0.97 * links.sum()
+
+
 def test_search_finds_all_in_range():
     r = np.random.default_rng(9)
     middles = r.normal(size=(12, 24))
