@@ -8,7 +8,7 @@ takes those closest to one copy each in relative entropy. They have the form
     rate = most / (1 + (most - 1) * exp(-tilt * size / mean size)),
 
 where the source's tilt solves the convex dual problem; it is found by Newton
-steps, kept in a bracket. The rates are then rounded to whole copies along the
+steps, each an aggregation for all sources at once, kept in a bracket. The rates are then rounded to whole copies along the
 sizes, so that roundings up and down cancel out.
 
 Documents of one source and size are interchangeable, so all of this works on
@@ -55,40 +55,45 @@ def _rate(tilt: Column, size: Column, mean: Column, most: int) -> Column:
     return F.lit(float(most)) / (1 + (most - 1) * F.exp(-tilt * size / mean))
 
 
-def _tilt(cells: Column, mean: Column, target: Column, most: int) -> Column:
-    """Tilt at which the words taken from ``cells`` (size, n) meet the target:
-    Newton steps on the dual, halving the bracket where a step leaves it."""
+def _exact_sum(value: Column) -> Column:
+    """Sum that does not depend on the order of the rows, so that reruns agree."""
+    return F.sum(value.cast("decimal(28,6)")).cast("double")
 
-    def step(state: Column, _: Column) -> Column:
-        at = state["at"]
 
-        def add(total: Column, cell: Column) -> Column:
-            rate = _rate(at, cell["size"], mean, most)
-            words = cell["n"] * cell["size"]
-            return F.struct((total["words"] + words * rate).alias("words"), (total["slope"] + words * cell["size"] / mean * rate * (1 - rate / most)).alias("slope"))
+def solved_tilts(cells: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``targets`` with ``mean`` and ``tilt``, at which the words taken from a
+    source's ``cells`` (key, size, n) meet its target.
 
-        zero = F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope"))
-
-        def move(total: Column) -> Column:
-            low = F.when(total["words"] < target, at).otherwise(state["low"])
-            high = F.when(total["words"] < target, state["high"]).otherwise(at)
-            newton = at - F.try_divide(total["words"] - target, total["slope"])
-            return F.struct(low.alias("low"), F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("at"), high.alias("high"))
-
-        return F.aggregate(cells, zero, add, move)
-
-    start = F.struct(F.lit(-1e6).alias("low"), F.lit(0.0).alias("at"), F.lit(1e6).alias("high"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, step, lambda state: state["at"])
+    Every Newton step is an aggregation over all cells: the words taken at the
+    present tilt and their slope. A step that leaves the bracket halves it
+    instead. Sources drop out as they arrive; those taken in full need no tilt.
+    """
+    mean = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1e-9))
+    full = F.col("target") >= most * F.col("source_size")
+    state = settled(targets.select("key", "source_size", "target", mean.alias("mean"), F.lit(-1e6).alias("low"), F.lit(0.0).alias("tilt"), F.lit(1e6).alias("high"), full.alias("done")), "tilts")
+    rate = _rate(F.col("tilt"), F.col("size"), F.col("mean"), most)
+    words = F.col("n") * F.col("size")
+    for _ in range(STEPS):
+        moving = state.where("not done")
+        if moving.isEmpty():
+            break
+        slope = words * F.col("size") / F.col("mean") * rate * (1 - rate / most)
+        sums = cells.join(moving, "key").groupBy("key").agg(_exact_sum(words * rate).alias("words"), _exact_sum(slope).alias("slope"))
+        missing = F.col("target") - F.col("words")
+        arrived = F.abs(missing) <= F.greatest(F.lit(0.01), F.col("target") * 1e-9)
+        low, high = F.when(missing > 0, F.col("tilt")).otherwise(F.col("low")), F.when(missing > 0, F.col("high")).otherwise(F.col("tilt"))
+        newton = F.col("tilt") + F.try_divide(missing, F.col("slope"))
+        step = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        moved = moving.join(sums, "key").select("key", "source_size", "target", "mean", low.alias("low"), F.when(arrived, F.col("tilt")).otherwise(step).alias("tilt"), high.alias("high"), arrived.alias("done"))
+        state = settled(moved.unionByName(state.where("done")), "tilts")
+    return state.select("key", "source_size", "target", "mean", "tilt")
 
 
 def copies_by_size(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """``key``, ``size``, ``n`` (documents), ``copies`` (of all of them
     together), ``source_size`` and ``target``."""
-    cells = sizes.groupBy("key", "size").agg(F.count("*").alias("n"))
-    per_source = cells.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("size", "n"))).alias("cells")).join(targets, "key")
-    mean = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1e-9))
-    solved = per_source.withColumn("mean", mean).withColumn("tilt", _tilt(F.col("cells"), F.col("mean"), F.col("target"), most))
-    rows = solved.select("key", "source_size", "target", "mean", "tilt", F.inline("cells"))
+    cells = settled(sizes.groupBy("key", "size").agg(F.count("*").alias("n")), "cells")
+    rows = cells.join(solved_tilts(cells, targets, most), "key")
     full = F.col("target") >= most * F.col("source_size")
     rate = F.when(full & (F.col("size") > 0), F.lit(float(most))).otherwise(_rate(F.col("tilt"), F.col("size"), F.col("mean"), most))
     upto = F.sum(F.col("n") * F.col("rate")).over(Window.partitionBy("key").orderBy("size"))
