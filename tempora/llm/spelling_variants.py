@@ -81,7 +81,9 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.select("word", "n").mapInPandas(sign, "signature long, word string, n long")
     one, other = signed.alias("one"), signed.alias("other")
     verified = (F.col("one.word") < F.col("other.word")) & (F.levenshtein("one.word", "other.word", 1) == 1)
-    met = one.join(other, (F.col("one.signature") == F.col("other.signature")) & verified)
+    # The signatures are many times larger than the words, by whose size Spark
+    # would judge whether to collect them for a broadcast.
+    met = one.join(other.hint("merge"), (F.col("one.signature") == F.col("other.signature")) & verified)
     both = F.array(
         F.struct(F.col("one.word").alias("word"), F.col("other.word").alias("near"), F.col("other.n").alias("near_n")),
         F.struct(F.col("other.word").alias("word"), F.col("one.word").alias("near"), F.col("one.n").alias("near_n")),

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tempora.llm.spelling_variants import signatures, spelling_variants
+from tempora.llm.spelling_variants import near_words, signatures, spelling_variants
 
 
 def one_edit_away(word: str, letters: str) -> set[str]:
@@ -51,3 +51,9 @@ def test_groups_equal_a_comparison_of_all_words(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_words(spark, texts):
     assert spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string")).count() == 0
+
+
+def test_signatures_stay_off_the_driver(spark):
+    words = spark.range(50).selectExpr("concat('word', id) AS word", "id AS n")
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
