@@ -10,7 +10,8 @@ micro-batch:
 2. union the stored log of those buckets with the batch;
 3. recompute the derived rows of those buckets from their whole log, with
    the same batch code as the one-off jobs;
-4. commit the new log and derived buckets together, recording the batch id.
+4. commit the batch, added to the log, and the derived buckets together,
+   recording the batch id. A log in many pieces is written anew in one.
 
 A batch replayed after a restart finds its id already committed and is
 skipped, so a stop at any point loses and doubles nothing. The final table
@@ -36,6 +37,8 @@ KEYS = ["region", "user_id"]
 LOG = "log"
 OUT = "out"
 DEFAULT_BUCKETS = 64
+# Pieces in which the log of a bucket is left.
+LOG_PIECES = 16
 
 
 def _upsert(
@@ -75,8 +78,9 @@ def _apply(spark: SparkSession, table: CommittedTable, batch: DataFrame, meta: d
     if stored:
         old = spark.read.schema(rows.drop(BUCKET).schema).parquet(*stored)
         log = old.withColumn(BUCKET, bucket_of(KEYS, buckets)).unionByName(rows)
+    scattered = len(stored) >= LOG_PIECES * len(touched)
     derived = derive(log.drop(BUCKET)).withColumn(BUCKET, bucket_of(KEYS, buckets))
-    table.replace_buckets({LOG: log, OUT: derived}, touched, meta)
+    table.replace_buckets({LOG: log if scattered else rows, OUT: derived}, touched, meta, added=() if scattered else (LOG,))
 
 
 def _id_of(spark: SparkSession, checkpoint: str) -> Callable[[], str]:
