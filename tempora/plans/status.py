@@ -273,12 +273,10 @@ def classify_pieces(pieces: DataFrame, labels: dict[str, str | None] | None, rul
 
 
 def us_status_daily_from(pieces: DataFrame, rules=US_COHORTS) -> DataFrame:
-    us = pieces.where(F.col("region") == "us").withColumn("cohort", cohort_of("profession_country_id", rules))
-    days = expand_days(us, "piece_start", "piece_end")
-    status = us_status_on("date", "cohort", "graduation_year", "profession", rules)
-    return days.select(
-        surrogate_key("region", "user_id").alias("user_guid"), "user_id", "version", "date", "user_semester", status.alias("status")
-    )
+    """Daily study year of us users. The year is counted for pieces in which
+    it doesn't change, not anew for every day."""
+    us = classify_pieces(pieces.where(F.col("region") == "us"), None, rules)
+    return expand_days(us, "piece_start", "piece_end").select("user_guid", "user_id", "version", "date", "user_semester", "status")
 
 
 def graduation_de_from(eu_pieces: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from tempora.operators.history import days_by_month, expand_days
+from tempora.plans import jobs
 from tempora.sources.committed import BUCKET, CommittedTable
 
+AS_OF = "2026-12-31"
+
 
 def test_each_task_has_days_of_one_month(spark):
     rows = [(1, "2020-01-30", "2020-03-02"), (2, "2019-12-31", "2020-01-01"), (2, "2019-12-31", "2020-01-01"), (3, "2020-02-02", "2020-02-01"), (4, None, "2020-02-01")]
@@ -16,6 +19,12 @@ def test_each_task_has_days_of_one_month(spark):
     assert days_by_month(intervals.where("id = 3"), ["id"]).isEmpty()
 
 
+def test_study_year_is_not_counted_for_every_day(spark, small):
+    plan = jobs.us_status_daily(spark, small, as_of=AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    days = next(i for i, x in enumerate(plan.splitlines()) if "Generate explode(sequence(0" in x)
+    assert "Unknown INT" not in "".join(plan.splitlines()[:days])
+
+
 def test_added_rows_leave_stored_ones_in_place(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path / "t"))
     rows = spark.range(4).withColumn(BUCKET, F.col("id").cast("int") % 2)
