@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import day_at, days_between
@@ -265,26 +265,28 @@ def monthly_status_users_approx(
     """Distinct users per month, region and status, as a double.
 
     Each run of days contributes its months (at most one row per user and
-    month, far fewer than user days). By default the count is exact: a
-    two-step aggregation, the first step combined map-side. With ``rsd`` a
-    mergeable HyperLogLog sketch of that relative error is used instead, so
+    month, far fewer than user days). By default the count is exact: a run
+    leaves out the month in which the user's run before it ended, so the rows
+    of a month are different users and are counted where they are made. With
+    ``rsd`` a mergeable HyperLogLog sketch of that relative error is used instead, so
     that only sketches cross the shuffle.
     """
-    runs = _status_runs(spark, root, as_of)
-    months = runs.select(
+    before = Window.partitionBy("user_guid", "region", "status").orderBy("start_date")
+    counted = F.add_months(F.trunc(F.lag("end_date").over(before), "month"), 1)
+    runs = _status_runs(spark, root, as_of).withColumn("_from", F.greatest(F.trunc("start_date", "month"), counted))
+    months = runs.where(F.col("_from") <= F.col("end_date")).select(
         "user_guid",
         "region",
         "status",
         F.explode(
-            F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("interval 1 month"))
+            F.sequence("_from", F.trunc("end_date", "month"), F.expr("interval 1 month"))
         ).alias("month"),
     )
     if rsd is not None:
         return months.groupBy("month", "region", "status").agg(
             F.approx_count_distinct("user_guid", rsd).cast("double").alias("users")
         )
-    per_user = months.select("month", "region", "status", "user_guid").distinct()
-    return per_user.groupBy("month", "region", "status").agg(F.count(F.lit(1)).cast("double").alias("users"))
+    return months.groupBy("month", "region", "status").agg(F.count(F.lit(1)).cast("double").alias("users"))
 
 
 # --- profile, career and status together -----------------------------------

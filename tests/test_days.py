@@ -19,6 +19,11 @@ def test_each_task_has_days_of_one_month(spark):
     assert days_by_month(intervals.where("id = 3"), ["id"]).isEmpty()
 
 
+def test_months_are_counted_without_a_shuffle_of_users(spark, small):
+    plan = jobs.monthly_status_users_approx(spark, small, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "hashpartitioning(month" in x and "user_guid" in x]
+
+
 def test_study_year_is_not_counted_for_every_day(spark, small):
     plan = jobs.us_status_daily(spark, small, as_of=AS_OF)._jdf.queryExecution().optimizedPlan().toString()
     days = next(i for i, x in enumerate(plan.splitlines()) if "Generate explode(sequence(0" in x)
