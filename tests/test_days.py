@@ -1,9 +1,11 @@
 """Where the days of intervals are made: in tasks of equal size, and never shuffled."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators.history import days_by_month, expand_days
 from tempora.plans import jobs
+from tempora.plans.user_history import _within
 from tempora.sources.committed import BUCKET, CommittedTable
 
 AS_OF = "2026-12-31"
@@ -19,6 +21,13 @@ def test_each_task_has_days_of_one_month(spark):
     assert days_by_month(intervals.where("id = 3"), ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("job", ["profile_daily_inferred", "status_daily", "status_daily_inferred", "user_history_daily"])
+def test_days_are_made_in_many_tasks(spark, small, job):
+    tasks = getattr(jobs, job)(spark, small, as_of=AS_OF).groupBy(F.spark_partition_id()).count().collect()
+    rows = [r["count"] for r in tasks]
+    assert len(rows) == 8 and max(rows) < 2 * min(rows)
+
+
 def test_months_are_counted_without_a_shuffle_of_users(spark, small):
     plan = jobs.monthly_status_users_approx(spark, small, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert not [x for x in plan.splitlines() if "hashpartitioning(month" in x and "user_guid" in x]
@@ -30,6 +39,13 @@ def test_study_year_is_not_counted_for_every_day(spark, small):
     assert "Unknown INT" not in "".join(plan.splitlines()[:days])
 
 
+def test_only_intervals_of_asked_days_are_kept(spark):
+    day = {c: F.col(c).cast("date") for c in ("start_date", "end_date")}
+    intervals = spark.createDataFrame([("a", "2020-01-01", "2020-02-01"), ("a", "2020-02-02", "2020-03-01"), ("b", "2020-01-01", "2020-02-01")], "user_guid string, start_date string, end_date string").withColumns(day)
+    days = spark.createDataFrame([("a", "2020-01-05", "2020-01-05")], intervals.columns).withColumns(day)
+    assert _within(intervals, days).collect() == days.collect()
+
+
 def test_added_rows_leave_stored_ones_in_place(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path / "t"))
     rows = spark.range(4).withColumn(BUCKET, F.col("id").cast("int") % 2)
