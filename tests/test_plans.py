@@ -29,7 +29,7 @@ def test_no_python_or_cartesian_anywhere(spark, small):
             assert bad not in physical, (name, bad)
 
 
-@pytest.mark.parametrize("name, times", [("profile_intervals", 1), ("eu_status_spells", 1), ("status_summary", 1), ("history_checks", 2)])
+@pytest.mark.parametrize("name, times", [("profile_intervals", 1), ("eu_status_spells", 1), ("status_summary", 1), ("history_checks", 2), ("status_transitions", 1), ("user_history_daily", 2)])
 def test_log_shuffles_are_shared(spark, small, name, times):
     df = getattr(jobs, name)(spark, small)
     df.collect()

@@ -127,3 +127,10 @@ def test_aligned_layers(spark):
         (1, "2021-01-02", "2021-01-02", 1, "x"),
         (1, "2021-01-03", "2021-01-03", None, "x"),
     ]
+
+
+def test_least_value_of_an_entity(spark):
+    day = dt.date.fromisoformat
+    a = spark.createDataFrame([(1, day("2020-05-01"), day("2020-05-02"), 1, 7), (1, day("2022-05-01"), day("2022-05-02"), 2, 4), (2, day("2022-05-01"), day("2022-05-02"), 1, None)], "k int, start_date date, end_date date, rank int, n int")
+    found = aligned({"a": a}, ["k"], least=["n"], tasks=3)
+    assert sorted(map(tuple, found.select("k", "a.rank", "n").collect())) == [(1, 1, 4), (1, 2, 4), (2, 1, None)]
