@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 #: What stands alone in lower-case plain text besides runs of letters: digits,
 #: short forms such as 's, and runs of other characters.
 ALONE = re.compile(r"[!-/:-@\[-`{-~](?:(?<=')(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~]*)|[0-9]")
-BREAKS = re.compile(r"[\t-\r]")
+BREAKS = "\t\n\v\f\r"
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 18
 
@@ -58,12 +59,17 @@ class WordTokenizer:
         ranks = {bytes(byte_of[c] for c in word.removesuffix(WORD_END)) + b" " * word.endswith(WORD_END): i for word, i in vocabulary.items()}
         self.fast = tiktoken.Encoding("word-bpe", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str, *end: int) -> np.ndarray:
+        """Token ids of a text, followed by those in ``end``."""
         if PLAIN.fullmatch(text) and not self.special.search(text):
-            found = self.fast.encode_ordinary(ALONE.sub(r" \g<0> ", BREAKS.sub(" ", text.lower())) + " ")
+            plain = text.lower()
+            for c in BREAKS:
+                plain = plain.replace(c, " ")
+            found = self.fast.encode_ordinary(ALONE.sub(r" \g<0> ", plain) + " ")
         else:
             found = self.exact.encode(text, add_special_tokens=False).ids
-        return np.array(found, dtype="<u4")
+        # An array takes the numbers of a list faster than numpy does.
+        return np.frombuffer(array("I", [*found, *end]), dtype=np.uint32)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -101,7 +107,7 @@ def _blocks(tokenizer: WordTokenizer, batches: Iterator[pd.DataFrame], end_id: i
         keys = batch["id"].astype(object).where(batch["id"].notna(), None)
         for key, text in zip(keys, batch["text"], strict=True):
             ids.append(key)
-            parts.append(np.append(tokenizer.ids(text or ""), np.uint32(end_id)))
+            parts.append(tokenizer.ids(text or "", end_id))
             size += len(parts[-1])
             if size >= BLOCK_IDS:
                 yield ids, parts
